@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS, TOTAL_GROUP
 from ..operators import panels as P
-from ..sources.tables import materialize, read_table, store_path
+from ..sources.tables import materialize, read_table, run_path, store_path
 
 PANEL_SCHEMA = (
     "cell_ll_lat decimal(5,2), cell_ll_lon decimal(5,2), dec_date decimal(7,3), fishing_hours double, "
@@ -43,18 +43,19 @@ def stored_sparse(
     step: float = 0.01,
     name: str | None = None,
 ) -> DataFrame:
-    """Compute and store the sparse aggregate once; the panel stages read it three times."""
+    """Compute and store the sparse aggregate once; the panel stages read it three times.
+
+    With ``name`` the aggregate is published as a stable table of that name
+    (replaced on rerun); without, it is an intermediate of this run.
+    """
     sparse = P.sparse_effort(effort(spark, data_dir), groups, windows, total=total, snap=snap, step=step)
-    if name is None:
-        name = "sparse_" + ("total" if total else "_".join(groups)) + ("_snapped" if snap else "")
-        if windows is None:
-            name += "_all_windows"
-    return materialize(sparse, store_path(spark, data_dir, name))
+    path = store_path(spark, data_dir, name) if name else run_path(spark, "sparse")
+    return materialize(sparse, path)
 
 
 def sparse_effort_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse towed and static aggregate over every window label, NULL included."""
-    return stored_sparse(spark, data_dir, PANEL_GROUPS, None).select(
+    return stored_sparse(spark, data_dir, PANEL_GROUPS, None, name="sparse_effort").select(
         "geartype", "cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "fishing_hours"
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,15 @@ def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(shared_dir(spark), "effortgrid", tag, name)
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A fresh location for an intermediate result of this run.
+
+    Intermediates never reuse a path, so a lazily evaluated DataFrame that
+    still reads an earlier copy is not broken by a later run.
+    """
+    return os.path.join(shared_dir(spark), "effortgrid", "runs", uuid.uuid4().hex, name)
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (replacing what is there) and return the stored table.
 

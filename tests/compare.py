@@ -67,3 +67,14 @@ def assert_same(spark_df, data_dir: str, sql: str, float_cols=()):
     assert len(g) == len(e), f"row counts differ: spark {len(g)} vs reference {len(e)}"
     bad = [(a, b) for a, b in zip(g, e) if a[0] != b[0] or not all(_close(x, y) for x, y in zip(a[1], b[1]))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as text, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from compare import assert_same
+from compare import assert_same, plan_text
 
 from effortgrid.plans import panel_jobs as J
 from effortgrid.plans import panel_sql as S
@@ -45,8 +45,18 @@ def test_expand_grid_has_panel_keys(spark, small_dir):
 
 def test_load_window_panel_reads_one_slice(spark, small_dir):
     df = J.load_window_panel(spark, small_dir, "towed", "area_c")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "area_c" in plan
+    plan = plan_text(df)
+    part = [l for l in plan.splitlines() if l.startswith("PartitionFilters:")]
+    assert part and "= area_c)" in part[0] and "= towed)" in part[0]
     full = J.dense_effort_panels(spark, small_dir).where("geartype = 'towed' AND area_modelling_window = 'area_c'")
     assert df.exceptAll(full).count() == 0 and full.exceptAll(df).count() == 0
     assert J.load_window_panel(spark, small_dir, "towed", "nowhere").count() == 0
+
+
+def test_dense_plan_has_no_cartesian_or_python(spark, small_dir):
+    from effortgrid.operators import panels as P
+
+    sparse = J.stored_sparse(spark, small_dir)
+    plan = plan_text(P.dense_panel(sparse, partitions=4))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan
