@@ -28,14 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for stored results.
+
+    This is ``spark.checkpoint.dir`` when the cluster names one; otherwise a
+    folder inside the table warehouse (``spark.sql.warehouse.dir``), which is
+    shared storage as well.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage that all executors can reach"
-        )
+        d = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "effortgrid_work")
     return d
 
 

@@ -48,8 +48,9 @@ def test_load_window_panel_reads_one_slice(spark, small_dir):
     plan = plan_text(df)
     part = [l for l in plan.splitlines() if l.startswith("PartitionFilters:")]
     assert part and "= area_c)" in part[0] and "= towed)" in part[0]
+    got = sorted(map(tuple, df.collect()))
     full = J.dense_effort_panels(spark, small_dir).where("geartype = 'towed' AND area_modelling_window = 'area_c'")
-    assert df.exceptAll(full).count() == 0 and full.exceptAll(df).count() == 0
+    assert got and got == sorted(map(tuple, full.collect()))
     assert J.load_window_panel(spark, small_dir, "towed", "nowhere").count() == 0
 
 
