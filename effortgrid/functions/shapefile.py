@@ -1,0 +1,165 @@
+"""Encoding one polygon layer as shapefile bytes (.shp, .shx, .dbf, .prj, .cpg).
+
+Only polygon and null shapes are written.  Outer rings are written clockwise
+and holes counter-clockwise, as the format expects.  Attribute names are cut
+to the format's 10 characters, with numbered endings where cuts would collide.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import struct
+import zipfile
+
+# Coordinate system text of a layer in longitude and latitude degrees (WGS 84).
+WGS84_PRJ = (
+    'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],'
+    'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]'
+)
+ENCODING = "UTF-8"
+
+
+def _area(ring) -> float:
+    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(ring, ring[1:])) / 2
+
+
+def _oriented(polygons):
+    rings = []
+    for poly in polygons or []:
+        for k, ring in enumerate(poly or []):
+            pts = [(p[0], p[1]) for p in ring]
+            if len(pts) < 3:
+                continue
+            if pts[0] != pts[-1]:
+                pts.append(pts[0])
+            clockwise = _area(pts) < 0
+            if (k == 0) != clockwise:
+                pts.reverse()
+            rings.append(pts)
+    return rings
+
+
+def _shape_record(polygons) -> bytes:
+    rings = _oriented(polygons)
+    if not rings:
+        return struct.pack("<i", 0)
+    pts = [p for r in rings for p in r]
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    parts, n = [], 0
+    for r in rings:
+        parts.append(n)
+        n += len(r)
+    out = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), len(pts))
+    out += struct.pack(f"<{len(parts)}i", *parts)
+    out += b"".join(struct.pack("<2d", x, y) for x, y in pts)
+    return out
+
+
+def _header(length_words: int, box) -> bytes:
+    return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_words) + struct.pack("<2i8d", 1000, 5, *box, 0, 0, 0, 0)
+
+
+def field_names(names):
+    """Attribute names cut to 10 characters; a cut that collides gets a numbered ending."""
+    out, seen = [], set()
+    for name in names:
+        cut = name[:10]
+        k = 1
+        while cut.lower() in seen:
+            suffix = f"_{k}"
+            cut = name[: 10 - len(suffix)] + suffix
+            k += 1
+        seen.add(cut.lower())
+        out.append(cut)
+    return out
+
+
+def _dbf(records, fields) -> bytes:
+    """dBase table: ``fields`` are (name, kind, width, decimals) with kind 'C' or 'N'."""
+    today = dt.date.today()
+    rec_len = 1 + sum(f[2] for f in fields)
+    head_len = 32 + 32 * len(fields) + 1
+    out = struct.pack("<4BIHH20x", 3, today.year - 1900, today.month, today.day, len(records), head_len, rec_len)
+    for name, kind, width, dec in fields:
+        out += struct.pack("<11sc4xBB14x", name.encode("ascii", "replace")[:11], kind.encode(), width, dec)
+    out += b"\r"
+    for rec in records:
+        row = b" "
+        for (name, kind, width, dec), v in zip(fields, rec):
+            if v is None or (isinstance(v, float) and v != v):
+                cell = b""
+            elif kind == "N":
+                cell = (f"{v:.{dec}f}" if dec else str(int(v))).encode()
+            else:
+                cell = str(v).encode(ENCODING)[:width]
+            row += cell.rjust(width) if kind == "N" else cell.ljust(width)
+        out += row
+    return out + b"\x1a"
+
+
+def layer_files(features, attributes) -> dict[str, bytes]:
+    """Bytes of each file of a polygon layer (keys: shp, shx, dbf, prj, cpg).
+
+    ``features`` are dicts holding ``geometry`` (polygons of rings of (x, y))
+    and the ``attributes`` (name, kind) pairs, kind 'C' for text or 'N' for
+    numbers.
+    """
+    records = [_shape_record(f.get("geometry")) for f in features]
+    pts = [p for f in features for r in _oriented(f.get("geometry")) for p in r]
+    box = (min(p[0] for p in pts), min(p[1] for p in pts), max(p[0] for p in pts), max(p[1] for p in pts)) if pts else (0, 0, 0, 0)
+    shp, shx = b"", b""
+    offset = 50
+    for i, rec in enumerate(records, start=1):
+        words = len(rec) // 2
+        shp += struct.pack(">2i", i, words) + rec
+        shx += struct.pack(">2i", offset, words)
+        offset += 4 + words
+    shp = _header(50 + len(shp) // 2, box) + shp
+    shx = _header(50 + len(shx) // 2, box) + shx
+    names = field_names([a for a, _ in attributes])
+    fields = []
+    for (a, kind), name in zip(attributes, names):
+        if kind == "N":
+            fields.append((name, "N", 24, 15) if any(isinstance(f.get(a), float) for f in features) else (name, "N", 18, 0))
+        else:
+            width = max([1] + [len(str(f.get(a)).encode(ENCODING)) for f in features if f.get(a) is not None])
+            fields.append((name, "C", min(width, 254), 0))
+    dbf = _dbf([[f.get(a) for a, _ in attributes] for f in features], fields)
+    return {"shp": shp, "shx": shx, "dbf": dbf, "prj": WGS84_PRJ.encode(), "cpg": ENCODING.encode()}
+
+
+def read_polygons(shp: bytes):
+    """Polygons of every record of a .shp file (rings grouped under the preceding outer ring)."""
+    out = []
+    pos = 100
+    while pos < len(shp):
+        _, words = struct.unpack(">2i", shp[pos : pos + 8])
+        rec = shp[pos + 8 : pos + 8 + 2 * words]
+        pos += 8 + 2 * words
+        kind = struct.unpack("<i", rec[:4])[0]
+        if kind == 0:
+            out.append(None)
+            continue
+        n_parts, n_pts = struct.unpack("<2i", rec[36:44])
+        parts = list(struct.unpack(f"<{n_parts}i", rec[44 : 44 + 4 * n_parts])) + [n_pts]
+        base = 44 + 4 * n_parts
+        pts = [struct.unpack("<2d", rec[base + 16 * k : base + 16 * k + 16]) for k in range(n_pts)]
+        polys = []
+        for a, b in zip(parts, parts[1:]):
+            ring = pts[a:b]
+            if _area(ring) < 0 or not polys:
+                polys.append([ring])
+            else:
+                polys[-1].append(ring)
+        out.append(polys)
+    return out
+
+
+def zip_bytes(files: dict[str, bytes]) -> bytes:
+    """A zip archive of ``files`` (base name to bytes)."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name in sorted(files):
+            z.writestr(name, files[name])
+    return buf.getvalue()

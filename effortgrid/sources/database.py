@@ -1,0 +1,43 @@
+"""Relational database tables through Spark's JDBC source.
+
+Reads are split into parallel range queries on a numeric column, so no single
+connection carries the whole relation; writes append in batches from every
+partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_database(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
+    """Append (by default) the rows of ``df`` to ``table``."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def read_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str | None = None,
+    num_partitions: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a whole relation, in ``num_partitions`` parallel range queries on ``column`` when given."""
+    props = properties or {}
+    if column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=props).first()
+    lo, hi = row[0], row[1]
+    if lo is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1, numPartitions=num_partitions, properties=props
+    )
+
+
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a unique, roughly evenly spread numeric key used to split parallel reads."""
+    return df.withColumn(name, F.monotonically_increasing_id())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from effortgrid.plans import report_jobs as RJ
@@ -16,7 +17,7 @@ def test_daily_cell_stream_restart(spark, small_dir, scratch_dir):
     table = os.path.join(scratch_dir, "daily_table")
     ckpt = os.path.join(scratch_dir, "daily_ckpt")
     # Deliver the positions in four files by arrival time; the stream is stopped after the first two.
-    q = act.withColumn("part", F.ntile(4).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at")))
+    q = act.withColumn("part", F.ntile(4).over(Window.orderBy("received_at")))
     rows = q.collect()
     for part in (1, 2, 3, 4):
         batch = spark.createDataFrame([r for r in rows if r.part == part], q.schema).drop("part")
