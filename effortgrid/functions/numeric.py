@@ -30,10 +30,38 @@ def decimal15(c) -> Column:
     return F.format_string("%.14e", col_of(c)).try_cast(EXACT)
 
 
+# Distance from a rounding boundary, in units of the last kept place, below which
+# the exact decimal path decides; elsewhere double arithmetic gives the same answer.
+_GUARD = 1e-6
+# Scaled magnitudes (value * 10**places) below this use the double fast path: there
+# both the double's distance from its 15-digit decimal and the rounding error of
+# the scaling stay far below the guard.
+_FAST_LIMIT = 1.0e7
+# Magnitudes beyond this have no cell index.
+_INDEX_LIMIT_EXACT = 1.0e9
+
+
+def round_index(c, places: int) -> Column:
+    """round(value, places) * 10**places as a long, half away from zero on the 15-digit decimal.
+
+    Values not within ``_GUARD`` of a half step are rounded in double
+    arithmetic, which cannot differ from the exact rule there; the rest take
+    the exact decimal path.  NULL, NaN and infinity give NULL.
+    """
+    c = col_of(c)
+    y = c * F.lit(float(10**places))
+    fl = F.floor(y)
+    frac = y - fl
+    fast = ~F.isnan(c) & (F.abs(y) < _FAST_LIMIT) & (F.abs(frac - 0.5) > _GUARD)
+    exact = (F.round(decimal15(c), places) * F.lit(10**places)).cast("long")
+    return F.when(fast, F.when(frac > 0.5, fl + 1).otherwise(fl)).otherwise(
+        F.when(F.abs(c) < _INDEX_LIMIT_EXACT, exact)
+    )
+
+
 def round_places(c, places: int, out_type: str | None = None) -> Column:
     """Round a double to ``places`` decimals, half away from zero, via its 15-digit decimal."""
-    r = F.round(decimal15(c), places)
-    return r.cast(out_type) if out_type else r
+    return index_to_decimal(round_index(c, places), places, out_type or f"decimal(38,{places})")
 
 
 def round_coord(c) -> Column:
@@ -56,9 +84,7 @@ def places_of(step: float) -> int:
 
 def cell_index(c, places: int = 2) -> Column:
     """Integer index of a rounded coordinate: round(value, places) * 10**places, NULL if absent."""
-    d = F.round(decimal15(c), places)
-    scaled = d * F.lit(10**places)
-    return F.when(F.abs(col_of(c)) < _INDEX_LIMIT, scaled.cast("long"))
+    return round_index(c, places)
 
 
 def on_grid_index(c, places: int = 2) -> Column:
@@ -82,16 +108,35 @@ def index_to_double(idx, places: int = 2) -> Column:
     return col_of(idx).cast("double") / F.lit(float(10**places))
 
 
+def floor_index(c, places: int = 2) -> Column:
+    """floor(value * 10**places) on the 15-digit decimal, as a long (fast path away from integers)."""
+    c = col_of(c)
+    y = c * F.lit(float(10**places))
+    fl = F.floor(y)
+    frac = y - fl
+    fast = ~F.isnan(c) & (F.abs(y) < _FAST_LIMIT) & (frac > _GUARD) & (frac < 1 - _GUARD)
+    exact = F.floor(decimal15(c) * F.lit(10**places)).cast("long")
+    return F.when(fast, fl).otherwise(F.when(F.abs(c) < _INDEX_LIMIT_EXACT, exact))
+
+
 def floor_cell(c, places: int = 2, out_type: str = COORD) -> Column:
     """Lower-left cell corner: floor(value * 10**places) / 10**places on the 15-digit decimal."""
-    scaled = F.floor(decimal15(c) * F.lit(10**places))
-    return (scaled.cast("decimal(20,0)") / F.lit(10**places)).cast(out_type)
+    return index_to_decimal(floor_index(c, places), places, out_type)
 
 
 def cell_centre(c, places: int = 2) -> Column:
-    """Centre of the cell whose lower-left corner is ``c``: 15-digit decimal plus half a step, as double."""
+    """Centre of the cell whose lower-left corner is ``c``: 15-digit decimal plus half a step, as double.
+
+    A corner that is exactly the double nearest ``index / 10**places`` has that
+    decimal as its 15-digit form, so it takes the fast path
+    ``(10 * index + 5) / 10**(places + 1)``: a correctly rounded division, equal
+    to the exact decimal's nearest double.
+    """
+    c = col_of(c)
+    k = on_grid_index(c, places)
+    fast = (k * 10 + 5).cast("double") / F.lit(float(10 ** (places + 1)))
     half = F.lit(5).cast("decimal(1,0)") / F.lit(10 ** (places + 1))
-    return (decimal15(c) + half).cast("double")
+    return F.when(k.isNotNull(), fast).otherwise((decimal15(c) + half).cast("double"))
 
 
 def nan_to_null(c) -> Column:

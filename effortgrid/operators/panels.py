@@ -38,7 +38,7 @@ from ..functions.numeric import (
 KEY = ["geartype", "area_modelling_window"]
 PANEL_COLUMNS = ["geartype", "area_modelling_window", "cell_ll_lat", "cell_ll_lon", "dec_date", "fishing_hours"]
 # Target number of dense rows produced by one task of the expansion stage.
-ROWS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 2_000_000
 
 
 def classify_gears(effort: DataFrame, mapping=None) -> DataFrame:
@@ -250,7 +250,7 @@ def dense_panel(
     )
 
 
-def expansion_partitions(sparse: DataFrame, step: float = 0.01, max_rows: int | None = None, floor: int = 1) -> int:
+def expansion_partitions(sparse: DataFrame, step: float = 0.01, max_rows: int | None = None, floor: int | None = None) -> int:
     """Task count for the expansion stage, from the exact panel size computed before expanding.
 
     The row count follows from bounds and dates (one small row per slice), so
@@ -261,6 +261,8 @@ def expansion_partitions(sparse: DataFrame, step: float = 0.01, max_rows: int |
     total = grid_bounds(sparse, step).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n")).first()["n"]
     if max_rows is not None and total > max_rows:
         raise ValueError(f"dense panels would have {total} rows, above the limit of {max_rows}")
+    if floor is None:
+        floor = sparse.sparkSession.sparkContext.defaultParallelism
     return max(floor, -(-int(total) // ROWS_PER_TASK))
 
 
