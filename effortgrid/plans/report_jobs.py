@@ -41,9 +41,13 @@ def list_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every report file into a new staging table (appended to, repeats kept); rejected lines go to quarantine."""
     files = report_files(spark, data_dir)
-    staging = run_path(spark, "report_staging")
-    append_table(R.rejected_rows(files), run_path(spark, "report_quarantine"))
-    return append_table(R.accepted_rows(files), staging)
+    # Parse once; the staging and quarantine tables both read the stored parse.
+    parsed = materialize(R.parse_lines(R.split_lines(files)), run_path(spark, "report_lines"))
+    append_table(
+        parsed.where(F.col("reason").isNotNull()).select("source_path", "line_number", "raw_line", "reason"),
+        run_path(spark, "report_quarantine"),
+    )
+    return append_table(parsed.where(F.col("reason").isNull()).select(*R.STAGED_COLUMNS), run_path(spark, "report_staging"))
 
 
 def report_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,18 @@ def file_status(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse data lines against their header; adds typed columns and ``reason`` (NULL when accepted)."""
-    data = lines.where((F.col("line_number") > 1) & (F.col("raw_line") != ""))
+def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Parse data lines against their header; adds typed columns and ``reason`` (NULL when accepted).
+
+    Lines are spread over ``partitions`` tasks (default: the cluster's cores)
+    by a hash of file and line number, so one large file is parsed in parallel.
+    """
+    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    unknown = F.exists(F.col("header"), lambda c: ~c.isin(*KNOWN_COLUMNS) | c.isNull())
+    data = (
+        lines.where((F.col("line_number") > 1) & (F.col("raw_line") != "") & ~unknown)
+        .repartition(n, "source_path", "line_number")
+    )
     f = F.transform(_fields(F.col("raw_line")), lambda x: _unquote(x))
     d = data.select("source_path", "line_number", "raw_line", "header", f.alias("f"))
 
@@ -105,30 +114,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         i = F.array_position(F.col("header"), name)
         return F.when(i > 0, F.try_element_at(F.col("f"), i.cast("int")))
 
+    v = d.select(
+        "source_path",
+        "line_number",
+        "raw_line",
+        (F.size("f") != F.size("header")).alias("bad_count"),
+        *[raw(c).alias(c) for c in KNOWN_COLUMNS],
+    )
     num_ok = None
     for c in NUMERIC_COLUMNS:
-        ok = raw(c).isNull() | raw(c).rlike(_DECIMAL)
+        ok = F.col(c).isNull() | F.col(c).rlike(_DECIMAL)
         num_ok = ok if num_ok is None else num_ok & ok
-    count_ok = raw("vessel_count").isNull() | (raw("vessel_count").rlike(_INTEGER) & raw("vessel_count").try_cast("int").isNotNull())
-    date_val = F.when(raw("obs_date").rlike(_DATE), F.try_to_date(raw("obs_date"), "yyyy-MM-dd"))
-    date_ok = raw("obs_date").isNull() | date_val.isNotNull()
-    reason = (
-        F.when(F.size("f") != F.size("header"), "field_count")
-        .when(~date_ok, "bad_date")
-        .when(~(num_ok & count_ok), "bad_number")
-    )
-    unknown = F.exists(F.col("header"), lambda c: ~c.isin(*KNOWN_COLUMNS) | c.isNull())
-    return d.where(~unknown).select(
+    vc = F.col("vessel_count")
+    count_ok = vc.isNull() | (vc.rlike(_INTEGER) & vc.try_cast("int").isNotNull())
+    date_val = F.when(F.col("obs_date").rlike(_DATE), F.try_to_date(F.col("obs_date"), "yyyy-MM-dd"))
+    date_ok = F.col("obs_date").isNull() | date_val.isNotNull()
+    reason = F.when(F.col("bad_count"), "field_count").when(~date_ok, "bad_date").when(~(num_ok & count_ok), "bad_number")
+    return v.select(
         "source_path",
         "line_number",
         "raw_line",
         reason.alias("reason"),
-        raw("cell_ll_lat").try_cast("double").alias("cell_ll_lat"),
-        raw("cell_ll_lon").try_cast("double").alias("cell_ll_lon"),
+        F.col("cell_ll_lat").try_cast("double").alias("cell_ll_lat"),
+        F.col("cell_ll_lon").try_cast("double").alias("cell_ll_lon"),
         date_val.alias("obs_date"),
-        raw("geartype").alias("geartype"),
-        raw("fishing_hours").try_cast("double").alias("fishing_hours"),
-        raw("vessel_count").try_cast("int").alias("vessel_count"),
+        F.col("geartype"),
+        F.col("fishing_hours").try_cast("double").alias("fishing_hours"),
+        vc.try_cast("int").alias("vessel_count"),
     )
 
 
