@@ -49,8 +49,11 @@ def reconcile(source: DataFrame, panel: DataFrame, tolerance: float = 1e-9) -> D
         ),
         keys,
     ).withColumnRenamed("sum_fishing_hours", "source_hours")
+    # Zero, NULL and NaN panel hours add nothing to a skip-missing sum, so the
+    # zero-filled bulk of the panel is dropped before the shuffle.
+    h = F.col("fishing_hours")
     p = positive_effort(
-        panel.select(
+        panel.where(h.isNotNull() & ~F.isnan(h) & (h != 0)).select(
             "area_modelling_window",
             F.col("cell_ll_lat").cast("double").alias("cell_ll_lat"),
             F.col("cell_ll_lon").cast("double").alias("cell_ll_lon"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from decimal import Decimal
@@ -13,6 +14,7 @@ TABLES = ["effort_observed", "vessel_activity", "report_files", "area_features",
 
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
@@ -31,6 +33,10 @@ def _norm(v):
         return ("2num", v)
     if isinstance(v, Decimal):
         return ("2num", float(v))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("5time", v.isoformat())
     if isinstance(v, bool):
         return ("3bool", v)
     if isinstance(v, int):
