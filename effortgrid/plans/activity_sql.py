@@ -152,3 +152,13 @@ SELECT ins.area_full, year(day) AS year, month(day) AS month,
 FROM e LEFT JOIN ins ON e.cell_ll_lat = ins.cell_ll_lat AND e.cell_ll_lon = ins.cell_ll_lon
 GROUP BY ALL
 """
+
+STREAM_DAILY_SQL = f"""
+SELECT {_floor_cell('lat')} AS cell_ll_lat, {_floor_cell('lon')} AS cell_ll_lon, CAST(ts AS DATE) AS obs_date,
+       geartype, sum(fishing_hours) AS fishing_hours, count(*) AS n_positions
+FROM vessel_activity WHERE {_VALID} GROUP BY ALL
+"""
+
+LIST_REPORT_FILES_SQL = """
+SELECT path, modified_at FROM report_files WHERE ends_with(regexp_extract(path, '[^/]*$'), '.csv')
+"""

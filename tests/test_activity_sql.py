@@ -46,3 +46,15 @@ def test_label_mismatch(spark, mid_dir):
 
 def test_area_code(spark, small_dir):
     assert_same(J.effort_by_area_code(spark, small_dir), small_dir, S.AREA_CODE_SQL, ["fishing_hours"])
+
+
+def test_stream_daily(spark, small_dir):
+    from effortgrid.plans import stream_jobs
+
+    assert_same(stream_jobs.streaming_daily_cell_effort(spark, small_dir), small_dir, S.STREAM_DAILY_SQL, ["fishing_hours"])
+
+
+def test_list_reports(spark, small_dir):
+    from effortgrid.plans import report_jobs
+
+    assert_same(report_jobs.list_report_files(spark, small_dir), small_dir, S.LIST_REPORT_FILES_SQL)

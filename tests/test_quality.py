@@ -51,3 +51,15 @@ def test_calendar_gaps(spark, small_dir):
     for r in rows:
         assert r.n_observed_days + r.n_missing_days == 365
         assert 0 <= r.longest_gap_days <= r.n_missing_days
+
+
+def test_calendar_gaps_sql(spark, small_dir):
+    assert_same(J.effort_calendar_gaps(spark, small_dir), small_dir, S.CALENDAR_GAPS_SQL)
+
+
+def test_reconcile_sql(spark, small_dir):
+    assert_same(J.reconcile_panel_effort(spark, small_dir), small_dir, S.RECONCILE_SQL, ["source_hours", "panel_hours"])
+
+
+def test_validate_sql(spark, small_dir):
+    assert_same(J.validate_dense_panels(spark, small_dir), small_dir, S.VALIDATE_SQL)
