@@ -43,6 +43,25 @@ def list_reports(files: DataFrame) -> DataFrame:
     return files.where(is_report_name()).select("path", "modified_at")
 
 
+def read_landing(spark, root: str, recursive: bool = True) -> DataFrame:
+    """A landing folder on storage as (path, modified_at, content) rows, one per file.
+
+    Every file under ``root`` is read with Spark's binary-file source; the
+    name filter of :func:`list_reports` then picks the reports, exactly as for
+    a delivered-files table.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(root)
+        .select(
+            F.regexp_replace("path", "^file:", "").alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").cast("string").alias("content"),
+        )
+    )
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
@@ -76,21 +95,40 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _all_lines(files: DataFrame) -> DataFrame:
+    """One row per line of every delivered file (path, line_number, raw_line)."""
+    return files.select("path", F.posexplode(F.split(F.col("content"), "\n")).alias("pos", "raw")).select(
+        "path", (F.col("pos") + 1).cast("long").alias("line_number"), F.regexp_replace("raw", "\r$", "").alias("raw_line")
+    )
+
+
 def file_status(files: DataFrame) -> DataFrame:
-    """Per delivered file: status, header names, non-empty data lines (rejections added later)."""
-    lines = F.split(F.col("content"), "\n")
-    hdr = F.transform(_fields(F.regexp_replace(F.element_at(lines, 1), "\r$", "")), lambda f: _unquote(f))
-    data = F.filter(F.slice(lines, 2, 1 << 30), lambda s: F.regexp_replace(s, "\r$", "") != "")
-    unknown = F.exists(hdr, lambda c: ~c.isin(*KNOWN_COLUMNS) | c.isNull())
-    n_data = F.size(data).cast("long")
-    csv = is_report_name()
+    """Per delivered file: status, header names and non-empty data lines.
+
+    Only the header is parsed per file; data lines are counted from the
+    exploded lines, so a large file is counted by many tasks.
+    """
+    hdr = F.transform(
+        _fields(F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), "\r$", "")), lambda f: _unquote(f)
+    )
+    meta = files.select("path", is_report_name().alias("csv"), hdr.alias("hdr"))
+    n = files.sparkSession.sparkContext.defaultParallelism
+    counts = (
+        _all_lines(files)
+        .where((F.col("line_number") > 1) & (F.col("raw_line") != ""))
+        .repartition(n, "path", "line_number")
+        .groupBy("path")
+        .agg(F.count("*").alias("n_data_lines"))
+    )
+    unknown = F.exists("hdr", lambda c: ~c.isin(*KNOWN_COLUMNS) | c.isNull())
+    n_data = F.coalesce(F.col("n_data_lines"), F.lit(0)).cast("long")
     status = (
-        F.when(~csv, "not_csv").when(unknown, "unknown_column").when(n_data == 0, "header_only").otherwise("ok")
+        F.when(~F.col("csv"), "not_csv").when(unknown, "unknown_column").when(n_data == 0, "header_only").otherwise("ok")
     )
-    return files.select(
+    return meta.join(counts, "path", "left").select(
         "path",
         status.alias("status"),
-        F.when(csv, F.array_join(F.transform(hdr, lambda c: F.coalesce(c, F.lit(""))), ",")).alias("header"),
+        F.when(F.col("csv"), F.array_join(F.transform("hdr", lambda c: F.coalesce(c, F.lit(""))), ",")).alias("header"),
         n_data.alias("n_data_lines"),
     )
 

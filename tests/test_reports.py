@@ -134,3 +134,26 @@ def test_export_round_trip(spark, small_dir, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "exports", "93.5.c_2025-01-01_2025-12-31_by_geartype"))
     rep = A.fishing_hours_report(spark, small_dir)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, rep.collect()), key=str)
+
+
+def test_landing_folder_reads_like_table(spark, scratch_dir):
+    # Made-up landing folder with a report, a backup copy, an upper-case name and a note.
+    root = os.path.join(scratch_dir, "landing_folder")
+    os.makedirs(os.path.join(root, "2025", "area_a"), exist_ok=True)
+    files = {
+        "2025/area_a/r1.csv": 'cell_ll_lat,cell_ll_lon,obs_date,"geartype",fishing_hours\n50.25,-0.8,2025-01-02,"trawlers",1.5\n',
+        "2025/area_a/r1.csv.bak": "cell_ll_lat\n1\n",
+        "2025/R2.CSV": "cell_ll_lat\n2\n",
+        "note.txt": "made-up note\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(text)
+    df = R.read_landing(spark, root)
+    assert df.count() == 4
+    listed = [r.path for r in R.list_reports(df).collect()]
+    assert len(listed) == 1 and listed[0].endswith("2025/area_a/r1.csv")
+    rows = R.accepted_rows(df).collect()
+    assert [(r.line_number, r.cell_ll_lat, r.geartype, r.fishing_hours) for r in rows] == [(2, 50.25, "trawlers", 1.5)]
+    status = {r.path.rsplit("/", 1)[-1]: r.status for r in R.validate_files(df).collect()}
+    assert status == {"r1.csv": "ok", "r1.csv.bak": "not_csv", "R2.CSV": "not_csv", "note.txt": "not_csv"}
