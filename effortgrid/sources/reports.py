@@ -146,7 +146,9 @@ def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
         .repartition(n, "source_path", "line_number")
     )
     f = F.transform(_fields(F.col("raw_line")), lambda x: _unquote(x))
-    d = data.select("source_path", "line_number", "raw_line", "header", f.alias("f"))
+    # Emitting the parsed fields from a generator keeps later filters on the
+    # reason from inlining (and so repeating) the field split once per column.
+    d = data.select("source_path", "line_number", "raw_line", "header", F.explode(F.array(f)).alias("f"))
 
     def raw(name: str) -> Column:
         i = F.array_position(F.col("header"), name)
