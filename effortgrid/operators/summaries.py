@@ -183,3 +183,81 @@ def hours_quantiles(effort: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+
+
+def monthly_trend(effort: DataFrame) -> DataFrame:
+    """Month-over-month change of hours per raw window and gear group.
+
+    Each (window, gear group) series runs over every calendar month from its
+    first to its last observed month; months without rows appear with 0 hours
+    and 0 rows, so a reporting break shows as a gap instead of vanishing.  Rows
+    without a day have no month and stay out of the series.
+
+    The raw rows are aggregated (map-side first) to one row per series and
+    month, read in a single scan.  Each observed month then emits itself and
+    the empty months up to the next observed one, so the calendar is filled
+    without a join and the lag only ever sees that small aggregate.
+    """
+    keys = ["area_modelling_window", "geartype_grouped"]
+    monthly = (
+        with_day(effort)
+        .where(F.col("day").isNotNull())
+        .select(
+            "area_modelling_window",
+            gear_group("geartype").alias("geartype_grouped"),
+            F.trunc("day", "month").alias("month_start"),
+            "fishing_hours",
+        )
+        .groupBy(*keys, "month_start")
+        .agg(sum_skip_missing("fishing_hours").alias("observed_hours"), F.count("*").alias("observed_rows"))
+    )
+    w = Window.partitionBy(*keys).orderBy("month_start")
+    spans = monthly.select(
+        *keys,
+        "month_start",
+        "observed_hours",
+        "observed_rows",
+        F.lead("month_start").over(w).alias("next_observed_month"),
+        F.lag("month_start").over(w).alias("prev_observed_month"),
+        F.lag("observed_hours").over(w).alias("prev_observed_hours"),
+    ).select(
+        *keys,
+        "observed_hours",
+        "observed_rows",
+        "prev_observed_month",
+        "prev_observed_hours",
+        F.posexplode(
+            F.sequence(
+                "month_start",
+                F.coalesce(F.add_months("next_observed_month", -1), F.col("month_start")),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("pos", "month_start"),
+    )
+    observed = F.col("pos") == 0
+    # The month before an observed one is either observed too or a gap (0 hours).
+    prev_of_observed = F.when(
+        F.add_months("prev_observed_month", 1) == F.col("month_start"), F.col("prev_observed_hours")
+    ).when(F.col("prev_observed_month").isNotNull(), F.lit(0.0))
+    prev = F.when(observed, prev_of_observed).when(F.col("pos") == 1, F.col("observed_hours")).otherwise(F.lit(0.0))
+    filled = spans.select(
+        *keys,
+        "month_start",
+        F.when(observed, F.col("observed_hours")).otherwise(F.lit(0.0)).alias("fishing_hours"),
+        F.when(observed, F.col("observed_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
+        prev.alias("prev_fishing_hours"),
+    )
+    change = F.col("fishing_hours") - F.col("prev_fishing_hours")
+    return filled.select(
+        *keys,
+        F.year("month_start").alias("year"),
+        F.month("month_start").alias("month"),
+        "fishing_hours",
+        "n_rows",
+        "prev_fishing_hours",
+        change.alias("change"),
+        F.when(F.col("prev_fishing_hours") != 0, change / F.abs(F.col("prev_fishing_hours"))).alias("rel_change"),
+        (F.col("n_rows") == 0).alias("is_gap"),
+    )

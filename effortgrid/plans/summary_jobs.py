@@ -44,3 +44,8 @@ def approx_hours_quantiles_by_gear(spark: SparkSession, data_dir: str) -> DataFr
 
 def fishing_ground_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.fishing_grounds(stored_sparse(spark, data_dir), PANEL_WINDOWS)
+
+
+def effort_trend_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month hours per window and gear group, with empty months shown as gaps."""
+    return M.monthly_trend(effort(spark, data_dir))

@@ -78,3 +78,24 @@ FROM s t JOIN s st
  AND t.dec_date IS NOT DISTINCT FROM st.dec_date
 WHERE t.geartype = 'towed' AND st.geartype = 'static'
 """
+
+TREND_SQL = f"""
+WITH m AS (
+  SELECT area_modelling_window, {_GROUP} AS geartype_grouped, CAST(date_trunc('month', {_DAY}) AS DATE) AS ms,
+         {_skip('fishing_hours')} AS fishing_hours, count(*) AS n_rows
+  FROM effort_observed WHERE ({_DAY}) IS NOT NULL GROUP BY ALL),
+b AS (SELECT area_modelling_window, geartype_grouped, min(ms) AS lo, max(ms) AS hi FROM m GROUP BY ALL),
+cal AS (SELECT area_modelling_window, geartype_grouped,
+               CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS ms FROM b),
+f AS (SELECT c.area_modelling_window, c.geartype_grouped, c.ms,
+             coalesce(m.fishing_hours, 0.0) AS fishing_hours, coalesce(m.n_rows, 0) AS n_rows
+      FROM cal c LEFT JOIN m
+        ON c.area_modelling_window IS NOT DISTINCT FROM m.area_modelling_window
+       AND c.geartype_grouped IS NOT DISTINCT FROM m.geartype_grouped AND c.ms = m.ms),
+l AS (SELECT *, lag(fishing_hours) OVER (PARTITION BY area_modelling_window, geartype_grouped ORDER BY ms) AS prev
+      FROM f)
+SELECT area_modelling_window, geartype_grouped, CAST(year(ms) AS INT) AS year, CAST(month(ms) AS INT) AS month,
+       fishing_hours, n_rows, prev AS prev_fishing_hours, fishing_hours - prev AS change,
+       CASE WHEN prev <> 0 THEN (fishing_hours - prev) / abs(prev) END AS rel_change, n_rows = 0 AS is_gap
+FROM l
+"""

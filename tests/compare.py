@@ -84,3 +84,60 @@ def plan_text(df, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(buf):
         df.explain(mode)
     return buf.getvalue()
+
+
+def count_rows(data_dir: str, sql: str) -> int:
+    return duck(data_dir, f"SELECT count(*) FROM ({sql})")[1][0][0]
+
+
+def assert_same_in_duckdb(spark_df, data_dir: str, sql: str, float_cols=(), group_cols=None):
+    """Compare a result too large to collect: the Spark rows are written to Parquet and checked by DuckDB.
+
+    The columns outside ``float_cols`` must form equal multisets of rows; each
+    double column is compared as its sum (NaN and NULL counted apart) per group
+    of ``group_cols``, by default the first two other columns.
+    """
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="effortgrid-compare-"), "got")
+    spark_df.write.parquet(out)
+    cols, _ = duck(data_dir, f"SELECT * FROM ({sql}) LIMIT 0")
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    keys = [c for c in cols if c not in float_cols]
+    groups = list(group_cols) if group_cols is not None else keys[:2]
+    numeric = {f.name for f in spark_df.schema.fields if f.dataType.typeName() in ("decimal", "double", "float")}
+
+    def key_expr(c):
+        return f'CAST("{c}" AS DOUBLE) AS "{c}"' if c in numeric else f'"{c}"'
+
+    sel = ", ".join(key_expr(c) for c in keys)
+    got = f"(SELECT * FROM read_parquet('{out}/*.parquet'))"
+    exp = f"({sql})"
+    diff = f"""
+      SELECT count(*) FROM (
+        (SELECT {sel} FROM {got} EXCEPT ALL SELECT {sel} FROM {exp})
+        UNION ALL
+        (SELECT {sel} FROM {exp} EXCEPT ALL SELECT {sel} FROM {got}))"""
+    assert duck(data_dir, f"SELECT (SELECT count(*) FROM {got}) - (SELECT count(*) FROM {exp})")[1][0][0] == 0
+    n_diff = duck(data_dir, diff)[1][0][0]
+    assert n_diff == 0, f"{n_diff} key rows differ"
+    if not float_cols:
+        return
+    gsel = ", ".join(f'"{c}"' for c in groups)
+    aggs = ", ".join(
+        f'sum(CASE WHEN NOT isnan("{c}") THEN "{c}" END), count(*) FILTER (WHERE isnan("{c}")), count("{c}")'
+        for c in float_cols
+    )
+
+    def by_group(src):
+        q = f"SELECT {gsel + ', ' if gsel else ''}{aggs} FROM {src} {'GROUP BY ' + gsel if gsel else ''}"
+        return {tuple(_norm(v) for v in r[: len(groups)]): r[len(groups):] for r in duck(data_dir, q)[1]}
+
+    g, e = by_group(got), by_group(exp)
+    assert set(g) == set(e)
+    for k in g:
+        for a, b in zip(g[k], e[k]):
+            if isinstance(a, float) or isinstance(b, float):
+                assert (a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)), (k, a, b)
+            else:
+                assert a == b, (k, a, b)

@@ -83,3 +83,28 @@ def test_grounds_match_brute_force(spark, small_dir):
                         stack.append(n)
             root = min(comp)
             assert all(cs[c] == root for c in comp)
+
+
+def test_trend(spark, small_dir):
+    df = J.effort_trend_by_window(spark, small_dir)
+    assert_same(df, small_dir, S.TREND_SQL, ["fishing_hours", "prev_fishing_hours", "change", "rel_change"])
+
+
+def test_trend_fills_missing_months(spark):
+    # Made-up rows: one series with March missing, one series under NULL labels.
+    rows = [
+        ("trawlers", "w1", 2025.0, 2.0),
+        ("trawlers", "w1", 2025.1, 3.0),
+        ("trawlers", "w1", 2025.3, 1.5),
+        (None, None, 2025.5, 4.0),
+        ("trawlers", "w1", None, 9.0),
+    ]
+    e = spark.createDataFrame(rows, "geartype string, area_modelling_window string, dec_date double, fishing_hours double")
+    from effortgrid.operators.summaries import monthly_trend
+
+    got = {(r.area_modelling_window, r.month): r for r in monthly_trend(e).collect()}
+    assert sorted(m for w, m in got if w == "w1") == [1, 2, 3, 4]
+    assert got[("w1", 3)].is_gap and got[("w1", 3)].fishing_hours == 0.0
+    assert got[("w1", 4)].prev_fishing_hours == 0.0 and got[("w1", 4)].rel_change is None
+    assert got[("w1", 2)].change == 1.0 and got[("w1", 2)].rel_change == 0.5
+    assert got[(None, 7)].prev_fishing_hours is None and not got[(None, 7)].is_gap
