@@ -162,3 +162,10 @@ FROM vessel_activity WHERE {_VALID} GROUP BY ALL
 LIST_REPORT_FILES_SQL = """
 SELECT path, modified_at FROM report_files WHERE ends_with(regexp_extract(path, '[^/]*$'), '.csv')
 """
+
+# Exact distinct vessels per cell and day; the Spark job estimates these within a stated error.
+EXACT_VESSELS_SQL = f"""
+SELECT {_floor_cell('lat')} AS cell_ll_lat, {_floor_cell('lon')} AS cell_ll_lon, CAST(ts AS DATE) AS obs_date,
+       count(DISTINCT vessel_id) AS n_vessels
+FROM vessel_activity WHERE {_VALID} AND fishing_hours > 0 AND NOT isnan(fishing_hours) GROUP BY ALL
+"""

@@ -58,3 +58,17 @@ def test_list_reports(spark, small_dir):
     from effortgrid.plans import report_jobs
 
     assert_same(report_jobs.list_report_files(spark, small_dir), small_dir, S.LIST_REPORT_FILES_SQL)
+
+
+def test_approx_vessels_within_error(spark, mid_dir):
+    from compare import _norm, duck
+
+    _, rows = duck(mid_dir, S.EXACT_VESSELS_SQL)
+    exact = {tuple(_norm(v) for v in r[:3]): r[3] for r in rows}
+    got = {tuple(_norm(v) for v in r[:3]): r[3] for r in J.approx_vessels_per_cell_day(spark, mid_dir).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n <= 20:
+            assert got[k] == n, (k, got[k], n)
+        else:
+            assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)

@@ -119,3 +119,38 @@ def test_report_sums_clip(spark, small_dir):
     assert rep.agg({"fishing_hours": "sum"}).first()[0] == joined.agg({"fishing_hours": "sum"}).first()[0] or abs(
         rep.agg({"fishing_hours": "sum"}).first()[0] - joined.agg({"fishing_hours": "sum"}).first()[0]
     ) < 1e-6
+
+
+def test_window_area_overlap_matches_brute_force(spark, small_dir):
+    from collections import defaultdict
+
+    got = {
+        (r.area_modelling_window, r.area_full): (r.n_cells, r.n_window_cells, r.share)
+        for r in J.window_area_overlap(spark, small_dir).collect()
+    }
+    _, wins = duck(small_dir, "SELECT area_modelling_window, geometry FROM modelling_windows")
+    _, feats = duck(small_dir, "SELECT area_full, geometry FROM area_features")
+    r = S.EARTH_RADIUS_M
+    areas = [
+        (code, [[(math.degrees(p["x"] / r), math.degrees(math.atan(math.sinh(p["y"] / r)))) for p in ring] for poly in g for ring in poly])
+        for code, g in feats
+    ]
+    want = {}
+    for name, g in wins:
+        rings = [[(p["x"], p["y"]) for p in ring] for poly in g for ring in poly]
+        xs = [x for ring in rings for x, _ in ring]
+        ys = [y for ring in rings for _, y in ring]
+        lat_ids = range(math.floor(min(ys) * 100 - 0.5), math.ceil(max(ys) * 100 - 0.5) + 1)
+        lon_ids = range(math.floor(min(xs) * 100 - 0.5), math.ceil(max(xs) * 100 - 0.5) + 1)
+        centres = [((i + 0.5) / 100, (j + 0.5) / 100) for j in lat_ids for i in lon_ids]
+        inside = [c for c in centres if _brute_inside(c[0], c[1], rings)]
+        per_code = defaultdict(set)
+        for code, area_rings in areas:
+            per_code[code].update(c for c in inside if _brute_inside(c[0], c[1], area_rings))
+        for code, cells in per_code.items():
+            if cells:
+                want[(name, code)] = (len(cells), len(inside))
+    assert want and set(got) == set(want)
+    for k, (n, total) in want.items():
+        assert got[k][:2] == (n, total), (k, got[k], n, total)
+        assert math.isclose(got[k][2], n / total)
