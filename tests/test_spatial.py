@@ -154,3 +154,41 @@ def test_window_area_overlap_matches_brute_force(spark, small_dir):
     for k, (n, total) in want.items():
         assert got[k][:2] == (n, total), (k, got[k], n, total)
         assert math.isclose(got[k][2], n / total)
+
+
+def test_activity_panels_keep_every_hour(spark, small_dir):
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from effortgrid.functions.gears import GEAR_GROUPS, PANEL_GROUPS, PANEL_WINDOWS
+    from effortgrid.plans import activity_sql as Q
+
+    panel = J.activity_dense_panels(spark, small_dir)
+    got = {
+        (r.geartype, r.area_modelling_window): r.h
+        for r in panel.where(~F.isnan("fishing_hours"))
+        .groupBy("geartype", "area_modelling_window")
+        .agg(F.sum("fishing_hours").alias("h"))
+        .collect()
+    }
+    _, wins = duck(small_dir, "SELECT area_modelling_window, geometry FROM modelling_windows")
+    windows = {n: [[(p["x"], p["y"]) for p in ring] for poly in g for ring in poly] for n, g in wins}
+    _, rows = duck(
+        small_dir,
+        f"SELECT CAST({Q._floor_cell('lat')} AS DOUBLE) + 0.005, CAST({Q._floor_cell('lon')} AS DOUBLE) + 0.005, "
+        f"geartype, fishing_hours FROM vessel_activity WHERE {Q._VALID} AND NOT isnan(fishing_hours)",
+    )
+    lookup = {m: g for g, ms in GEAR_GROUPS.items() for m in ms}
+    want = defaultdict(float)
+    for cy, cx, gear, h in rows:
+        group = lookup.get(gear, gear) if gear is not None else None
+        if group not in PANEL_GROUPS or h is None:
+            continue
+        for name in PANEL_WINDOWS:
+            if name in windows and _brute_inside(cx, cy, windows[name]):
+                want[(group, name)] += h
+    assert want
+    for k, h in want.items():
+        assert math.isclose(got.get(k, 0.0), h, rel_tol=1e-9, abs_tol=1e-6), (k, got.get(k), h)
+    assert all(math.isclose(v, 0.0, abs_tol=1e-9) for k, v in got.items() if k not in want)
