@@ -161,3 +161,22 @@ def hashed_lines(texts: pa.Array) -> Iterator[Lines]:
 def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list column of the stretches ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def hashed_trigrams(texts: pa.Array, buckets: int) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Sparse rows of hashed byte trigrams: columns and values of unit length, for blocks of texts from a first row."""
+    offsets, data = _bytes(texts)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        raw = data[offsets[row] : offsets[end]].astype(np.uint32)
+        codes = (raw[:-2] << np.uint32(16)) + (raw[1:-1] << np.uint32(8)) + raw[2:] if len(raw) > 2 else raw[:0]
+        columns = (codes * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(buckets)
+        out = []
+        for a, b in zip(offsets[row:end] - offsets[row], offsets[row + 1 : end + 1] - offsets[row], strict=True):
+            counts = np.bincount(columns[a : max(a, b - 2)], minlength=0)
+            found = np.flatnonzero(counts)
+            values = np.sqrt(counts[found])
+            out.append((found, values / max(np.linalg.norm(values), 1e-9)))
+        yield row, out
+        row = end
