@@ -32,10 +32,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(m.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Edge count and two order-free checksums: equal only when a round changed nothing."""
-    h = F.xxhash64("u", "v")
-    return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.bit_xor(F.xxhash64(h, F.lit(1)))).first())
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every component is a star: each node has one edge down, or only edges up."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.unionByName(edges.select(F.col("v").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    nodes = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where((F.col("down") > 1) | ((F.col("down") == 1) & (F.col("up") == 1))).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,14 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     plain = edges.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     e = materialize(plain.distinct(), run_path(spark, "edges"))
-    seen = _fingerprint(e)
-    while seen[0]:
+    while not _is_settled(e):
         e = materialize(_small_star(_large_star(e)), run_path(spark, "edges"))
-        now = _fingerprint(e)
-        if now == seen:
-            break
-        seen = now
-    # At convergence every component is a star whose edges point at its smallest id.
     return e.select(F.col("u").alias("id"), F.col("v").alias("label")).unionByName(
         e.select(F.col("v").alias("id"), F.col("v").alias("label")).distinct()
     )
