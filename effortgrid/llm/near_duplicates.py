@@ -32,7 +32,7 @@ from ..sources.tables import materialize, run_path
 from .hashing import SPACED_WORDS, hashed_words, long_lists, mix
 from .occurrence_search import InvertedLists
 
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 400_000
 PIVOTS = 128
 
 
@@ -120,31 +120,58 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(edges).select(F.col("id").alias("doc_id"), F.col("label").alias("group"))
 
 
+def _smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one that the links ``a``-``b`` lead to."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def _search(percent: int):
-    """Search one shard's inverted lists for sets near each of its pivots."""
+    """Search one shard's inverted lists for sets near each of its pivots.
+
+    Links come back as one edge per linked document.  Documents near a pivot that no link
+    joins to it are listed too where their group has documents that are not pivots yet.
+    """
     reach = max(1, 2 * percent - 100)
 
     def run(shard: pa.Table) -> pa.Table:
-        shard = shard.combine_chunks()
-        column = lambda name: shard[name].to_numpy()
-        lists = shard["tokens"].combine_chunks() if isinstance(shard["tokens"], pa.ChunkedArray) else shard["tokens"]
+        shard = shard.sort_by("doc_id").combine_chunks()
+        lists = shard["tokens"].combine_chunks()
         bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         values = lists.flatten().to_numpy().view(np.uint64)
-        doc, group, pivot = column("doc_id"), column("group"), column("is_pivot")
+        doc, group, pivot, more = (shard[c].to_numpy() for c in ("doc_id", "group", "is_pivot", "more_to_come"))
         kept = np.flatnonzero(~pivot)
-        part = lambda rows: np.concatenate([*(values[bounds[r] : bounds[r + 1]] for r in rows), np.zeros(0, np.uint64)])
         sizes = np.diff(bounds)
-        index = InvertedLists(part(kept), np.concatenate([[0], np.cumsum(sizes[kept])]))
-        out: list[tuple] = []
+        part = np.concatenate([*(values[bounds[r] : bounds[r + 1]] for r in kept), values[:0]])
+        index = InvertedLists(part, np.concatenate([[0], np.cumsum(sizes[kept])]))
+        ids, node = np.unique(doc, return_inverse=True)
+        found_near: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for row in np.flatnonzero(pivot):
             n = int(sizes[row])
-            found, common = index.sharing(values[bounds[row] : bounds[row + 1]], max(1, -(-n * reach // 100)))
+            least = reach if more[row] else percent
+            found, common = index.sharing(values[bounds[row] : bounds[row + 1]], max(1, -(-n * least // 100)))
             at = kept[found]
             union = n + sizes[at] - common
-            near = (100 * common >= reach * union) & (group[at] == group[row]) & (doc[at] != doc[row])
-            out.append((np.full(near.sum(), doc[row]), doc[at[near]], (100 * common >= percent * union)[near]))
-        pivots, docs, links = (np.concatenate(x) if out else np.zeros(0, np.int64) for x in (list(zip(*out, strict=True)) or [[], [], []]))
-        return pa.table({"pivot": pa.array(pivots, pa.int64()), "doc_id": pa.array(docs, pa.int64()), "linked": pa.array(links.astype(bool))})
+            near = (100 * common >= least * union) & (group[at] == group[row]) & (doc[at] != doc[row])
+            found_near.append((np.full(near.sum(), node[row]), node[at[near]], (100 * common >= percent * union)[near]))
+        a, b, linked = (np.concatenate([*(x[k] for x in found_near), np.zeros(0, np.int64)]).astype(np.int64) for k in range(3))
+        joined = linked > 0
+        label = _smallest_linked(len(ids), a[joined], b[joined])
+        member = np.flatnonzero(label != np.arange(len(ids)))
+        ring = ~joined & (label[a] != label[b])
+        return pa.table({
+            "pivot": ids[np.concatenate([label[member], a[ring]])],
+            "doc_id": ids[np.concatenate([member, b[ring]])],
+            "linked": np.concatenate([np.ones(len(member), bool), np.zeros(ring.sum(), bool)]),
+        })
 
     return run
 
@@ -170,11 +197,11 @@ def _pivot_rounds(sets: DataFrame, percent: int, shard_tokens: int, pivots: int)
             pending.join(waiting, "group").where((F.col("waiting") <= pivots) | (share * F.col("waiting") < pivots)).select("doc_id", "group"),
             run_path(spark, "pivots"),
         )
-        here = sets.join(waiting.select("group"), "group", "left_semi").join(weight, "group")
-        stored = here.select(shard(F.pmod(F.xxhash64("doc_id"), F.greatest("parts", F.lit(1)))).alias("shard"), "doc_id", "group", "tokens", F.lit(False).alias("is_pivot"))
+        here = sets.join(waiting.select("group", (F.col("waiting") > pivots).alias("more_to_come")), "group").join(weight, "group")
+        stored = here.select(shard(F.pmod(F.xxhash64("doc_id"), F.greatest("parts", F.lit(1)))).alias("shard"), "doc_id", "group", "tokens", "more_to_come", F.lit(False).alias("is_pivot"))
         parts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("parts", F.lit(1)).cast("long") - 1))
         asked = here.join(chosen.select("doc_id"), "doc_id", "left_semi").select("*", parts.alias("part"))
-        asked = asked.select(shard(F.col("part")).alias("shard"), "doc_id", "group", "tokens", F.lit(True).alias("is_pivot"))
+        asked = asked.select(shard(F.col("part")).alias("shard"), "doc_id", "group", "tokens", "more_to_come", F.lit(True).alias("is_pivot"))
         pairs = stored.unionByName(asked).groupBy("shard").applyInArrow(_search(percent), "pivot long, doc_id long, linked boolean")
         pairs = materialize(pairs, run_path(spark, "near_pairs"))
         searched = pairs if searched is None else searched.unionByName(pairs)
@@ -189,7 +216,8 @@ def _pivot_rounds(sets: DataFrame, percent: int, shard_tokens: int, pivots: int)
             .join(labels.select(F.col("id").alias("doc_id"), F.col("label").alias("b")), "doc_id", "left")
             .where(F.coalesce("a", "pivot") != F.coalesce("b", "doc_id"))
         )
-        unlinked = sets.select("doc_id").join(edges.select(F.col("v").alias("doc_id")), "doc_id", "left_anti")
+        unlinked = sets.select("doc_id").join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+        # Groups that fitted into one round are complete; their documents are all in `done`.
         left = unlinked.unionByName(ring.select("doc_id")).distinct().join(done.select("doc_id"), "doc_id", "left_anti")
         pending = materialize(sets.select("doc_id", "group").join(left, "doc_id", "left_semi"), run_path(spark, "pending"))
         turn += 1
