@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from .hashing import PLAIN_WORDS, hashed_words, long_lists, mix
 
 # 1: the word counts, 0: it may differ.  Every position is ignored by some mask.
 MASKS = ("1110110111", "1011101101", "1101011011", "0111111110")
-FILTER_BITS = 1 << 23
+FILTER_BITS = 1 << 27
 MIN_WORDS = 5
 
 
@@ -69,12 +70,12 @@ def _item_seeds(masks):
     return run
 
 
-def _document_regions(masks, bits: np.ndarray, margin: int):
+def _document_regions(masks, bits: Broadcast, margin: int):
     """Stretches of a document's words around seeds that pass the filter, and those seeds."""
 
     def passes(seeds):
-        slot = seeds.view(np.uint64) % np.uint64(len(bits) * 64)
-        return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        slot = seeds.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+        return (bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
     def run(batches):
         for batch in batches:
@@ -161,7 +162,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
         bits[at] = value
     margin = 2 * span
     regions = docs.where("doc_id is not null").select("doc_id", F.lower("text").alias("text")).mapInArrow(
-        _document_regions(masks, bits.view(np.uint64), margin), "doc_id long, region_at long, words array<long>, places array<int>, seeds array<long>"
+        _document_regions(masks, spark.sparkContext.broadcast(bits.view(np.uint64)), margin), "doc_id long, region_at long, words array<long>, places array<int>, seeds array<long>"
     )
     regions = materialize(regions, run_path(spark, "regions"))
     hits = regions.select("doc_id", "region_at", F.explode(F.arrays_zip("places", "seeds")).alias("h"))
