@@ -76,7 +76,7 @@ def mix_to_weights(
     (words of ``text`` by default) and ``budget`` is the tokens to select (by default as
     many as ``docs`` has).  NULL level values form a class named "unknown".  Documents
     without tokens, rows of weight 0 and documents beyond a leaf's prefix are left out.
-    Repeated rows are selected alike except at the very end of a prefix.
+    Repeated rows are selected alike.
 
     Returns the selected rows with their columns, ``n_tokens`` and ``n_copies`` (how many
     epochs a document takes part in); existing columns of these names are replaced.
@@ -84,34 +84,33 @@ def mix_to_weights(
     spark, columns = docs.sparkSession, list(levels)
     keyed = docs.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in columns})
     keyed = keyed.withColumn("n_tokens", word_count() if tokens is None else tokens).where("n_tokens > 0")
-    leaves = materialize(keyed.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")), run_path(spark, "leaves"))
+    counted = materialize(keyed.select("doc_id", *columns, "n_tokens"), run_path(spark, "token_counts"))
+    leaves = materialize(counted.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")), run_path(spark, "leaves"))
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0
-    shares = leaf_budgets(leaves, levels, budget, max_epochs)
-    shares = materialize(
-        shares.select(
-            *columns,
-            F.floor(F.col("budget") / F.col("tokens")).alias("_epochs"),
-            (F.col("budget") - F.floor(F.col("budget") / F.col("tokens")) * F.col("tokens")).alias("_rest"),
-            F.ceil(F.col("tokens") / bucket_tokens).alias("_buckets"),
-        ),
-        run_path(spark, "leaf_shares"),
+    epochs = F.floor(F.col("budget") / F.col("tokens"))
+    shares = leaf_budgets(leaves, levels, budget, max_epochs).select(
+        *columns, epochs.alias("_epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("_rest"), F.ceil(F.col("tokens") / bucket_tokens).alias("_buckets")
     )
-    # The order of the last epoch; buckets are stretches of it, so a leaf of any size is cut in parallel.
+    shares = materialize(shares, run_path(spark, "leaf_shares"))
+
+    # A document's place in the seeded order of its leaf's last epoch.  Buckets are stretches
+    # of that order, so a leaf of any size is summed up in parallel.
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.col("_epochs")), F.lit(1 << 40))
-    placed = keyed.join(shares, columns).withColumn("_place", place)
-    placed = placed.withColumn("_bucket", F.floor(F.col("_place") * F.col("_buckets") / float(1 << 40)))
+    bucket = F.floor(F.col("_place") * F.col("_buckets") / float(1 << 40))
+    placed = counted.join(shares, columns).withColumn("_place", place).withColumn("_bucket", bucket)
     sums = placed.groupBy(*columns, "_bucket", "_rest").agg(F.sum("n_tokens").alias("_sum"))
     upto = Window.partitionBy(*columns).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
     # One bucket of each leaf crosses the end of the prefix; a document at the end is taken if half of it fits.
-    edges = materialize(
-        sums.where("_before <= _rest and _before + _sum > _rest").select(*columns, F.col("_bucket").alias("_edge"), "_before"), run_path(spark, "prefix_ends")
-    )
-    placed = placed.join(edges, columns, "left")
-    inside = F.when(F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")), 1).otherwise(0)
-    ordered = Window.partitionBy(*columns).orderBy("_place", "doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing = placed.where("_bucket = _edge").withColumn("_extra", (F.col("_before") + F.sum("n_tokens").over(ordered) - F.col("n_tokens") / 2 <= F.col("_rest")).cast("int"))
-    whole = placed.where("_edge is null or _bucket <> _edge").withColumn("_extra", inside)
-    chosen = whole.unionByName(crossing).withColumn("n_copies", (F.col("_epochs") + F.col("_extra")).cast("int")).where("n_copies > 0")
-    return chosen.drop("_epochs", "_rest", "_buckets", "_place", "_bucket", "_edge", "_before", "_extra")
+    edges = sums.where("_before <= _rest and _before + _sum > _rest").select(*columns, "_bucket", "_before")
+    ordered = Window.partitionBy(*columns).orderBy("_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    crossing = placed.join(edges, [*columns, "_bucket"]).withColumn("_upto", F.col("_before") + F.sum("n_tokens").over(ordered))
+    fits = F.when(F.col("_upto") - F.col("n_tokens") / 2 <= F.col("_rest"), F.col("_place"))
+    ends = crossing.groupBy(*columns, "_bucket").agg(F.coalesce(F.max(fits), F.lit(-1)).alias("_last")).withColumnRenamed("_bucket", "_edge")
+    ends = materialize(shares.join(ends, columns, "left"), run_path(spark, "prefix_ends"))
+
+    inside = F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")) | (F.col("_place") <= F.col("_last"))
+    chosen = keyed.join(ends, columns).withColumn("_place", place).withColumn("_bucket", bucket)
+    chosen = chosen.withColumn("n_copies", (F.col("_epochs") + inside.cast("int")).cast("int")).where("n_copies > 0")
+    return chosen.drop("_epochs", "_rest", "_buckets", "_place", "_bucket", "_edge", "_last")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table, run_path
 from .decontamination import benchmark_overlaps
 from .hamming_search import nearest_codes, sign_code
 from .licenses import license_summary
 from .line_dedup import without_repeated_lines
-from .mixing import document_form, mix_to_weights
+from .mixing import document_form, mix_to_weights, word_count
 from .near_duplicates import near_duplicate_components
 from .page_text import extract_main_text
 from .quality import score_quality, train_quality
@@ -73,4 +73,5 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents chosen for a corpus of the same size that follows the target shares."""
     docs = read_table(spark, data_dir, "documents").withColumn("form", document_form())
-    return mix_to_weights(docs, MIX).select("doc_id", *MIX, "n_tokens", "n_copies")
+    counted = materialize(docs.select("doc_id", *MIX, word_count().alias("n_tokens")), run_path(spark, "document_sizes"))
+    return mix_to_weights(counted, MIX, tokens=F.col("n_tokens")).select("doc_id", *MIX, "n_tokens", "n_copies")
