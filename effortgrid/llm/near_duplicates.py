@@ -12,8 +12,8 @@ of copies:
    overlap (:mod:`.occurrence_search`).  Jaccard distance obeys the triangle
    inequality, so a document linked to a pivot can only have links to documents
    within twice the distance of that pivot.  Only documents not yet accounted
-   for are pivots of the next round, so a large group of near copies takes one
-   round of few pivots, not all pairs.
+   for are pivots of the next round, so a very large group of near copies takes a
+   few rounds of pivots, not all pairs.
 
 Every document takes part, whatever its length and however common its shingles.
 """
@@ -33,7 +33,7 @@ from .hashing import SPACED_WORDS, hashed_words, long_lists, mix
 from .occurrence_search import InvertedLists
 
 SHARD_TOKENS = 400_000
-PIVOTS = 128
+PIVOTS = 2_048
 
 
 def _misses(n, percent: int):
@@ -167,10 +167,12 @@ def _search(percent: int):
         label = _smallest_linked(len(ids), a[joined], b[joined])
         member = np.flatnonzero(label != np.arange(len(ids)))
         ring = ~joined & (label[a] != label[b])
+        # Pivots of one component say the same about a document near them.
+        ring = np.unique(np.column_stack([label[a[ring]], b[ring]]), axis=0)
         return pa.table({
-            "pivot": ids[np.concatenate([label[member], a[ring]])],
-            "doc_id": ids[np.concatenate([member, b[ring]])],
-            "linked": np.concatenate([np.ones(len(member), bool), np.zeros(ring.sum(), bool)]),
+            "pivot": ids[np.concatenate([label[member], ring[:, 0]])],
+            "doc_id": ids[np.concatenate([member, ring[:, 1]])],
+            "linked": np.concatenate([np.ones(len(member), bool), np.zeros(len(ring), bool)]),
         })
 
     return run
