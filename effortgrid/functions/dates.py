@@ -33,3 +33,8 @@ def nearest_day(dec) -> Column:
     n = days_in_year(year).cast("double")
     offset = F.floor((x - year.cast("double")) * n + F.lit(0.5)).cast("int")
     return F.when(ok, F.date_add(F.make_date(year, F.lit(1), F.lit(1)), offset))
+
+
+def utc_date(ts="ts"):
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import decimal_date
+from ..functions.dates import decimal_date, utc_date
 from ..functions.numeric import cell_centre, floor_cell, places_of, round_date
 from . import spatial as S
 
@@ -22,7 +22,7 @@ COPY_KEY = ["vessel_id", "ts", "lat", "lon", "speed_knots", "geartype", "fishing
 def snap_positions(activity: DataFrame, step: float = 0.01) -> DataFrame:
     """Valid positions with their cell corner, UTC date and rounded decimal date."""
     places = places_of(step)
-    d = F.to_date("ts")
+    d = utc_date()
     return activity.where(S.valid_position()).select(
         "event_id",
         floor_cell("lat", places).alias("cell_ll_lat"),
@@ -62,9 +62,9 @@ def area_edges(areas: DataFrame, codes=None) -> DataFrame:
 
 
 def positions_in_areas(activity: DataFrame, areas: DataFrame, codes=None) -> DataFrame:
-    """(event_id, area_full) for valid positions inside a feature of a code; one row per code."""
+    """Valid positions inside a feature of a code, all columns kept; ``area_full`` adds one row per code."""
     e = area_edges(areas, codes)
-    pts = activity.where(S.valid_position()).select("event_id", "lat", "lon")
+    pts = activity.where(S.valid_position())
     if codes is not None:
         # The area's bounding box reaches the Parquet scan as a range filter.
         bb = e.agg(
@@ -74,21 +74,20 @@ def positions_in_areas(activity: DataFrame, areas: DataFrame, codes=None) -> Dat
             F.max("y2").alias("y1"),
         ).first()
         if bb["x0"] is None:
-            return pts.where(F.lit(False)).select("event_id", F.lit(None).cast("string").alias("area_full"))
+            return pts.where(F.lit(False)).withColumn("area_full", F.lit(None).cast("string"))
         pts = pts.where(F.col("lon").between(bb["x0"], bb["x1"]) & F.col("lat").between(bb["y0"], bb["y1"]))
-    inside = S.contains(pts, ["event_id"], "lon", "lat", e, ["objectid", "area_full"])
-    return inside.select("event_id", "area_full").distinct()
+    found = S.locate(pts, "lon", "lat", e, ["objectid", "area_full"], "_areas")
+    return found.withColumn("area_full", F.explode(F.array_distinct(F.transform("_areas", lambda a: a["area_full"])))).drop("_areas")
 
 
 def clip_to_area(activity: DataFrame, areas: DataFrame, code: str) -> DataFrame:
     """Valid positions inside any feature of one area code."""
-    ids = positions_in_areas(activity, areas, [code]).select("event_id")
-    return activity.join(ids, "event_id", "left_semi").select("event_id", "vessel_id", "ts", "lat", "lon")
+    return positions_in_areas(activity, areas, [code]).select("event_id", "vessel_id", "ts", "lat", "lon")
 
 
 def _in_period(activity: DataFrame, start: str, end: str) -> DataFrame:
-    lo = dt.datetime.fromisoformat(start)
-    hi = dt.datetime.fromisoformat(end) + dt.timedelta(days=1)
+    lo = dt.datetime.fromisoformat(start).replace(tzinfo=dt.UTC)
+    hi = dt.datetime.fromisoformat(end).replace(tzinfo=dt.UTC) + dt.timedelta(days=1)
     return activity.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
 
 
@@ -106,13 +105,11 @@ def fishing_hours_report(
 
     Both end dates are included, on the UTC date of ``ts``.  Hours are SQL
     sums: NULL only when every value is NULL.  ``period`` is ``day`` (column
-    ``obs_date``) or any unit of ``date_trunc``.
+    ``obs_date``) or week, month, quarter or year (its first day).
     """
     places = places_of(step)
-    a = _in_period(activity, start, end)
-    ids = positions_in_areas(a, areas, [code]).select("event_id")
-    rows = a.join(ids, "event_id", "left_semi")
-    when = F.to_date("ts") if period == "day" else F.to_date(F.date_trunc(period, "ts"))
+    rows = positions_in_areas(_in_period(activity, start, end), areas, [code])
+    when = utc_date() if period == "day" else F.trunc(utc_date(), period)
     return (
         rows.select(
             floor_cell("lat", places).alias("cell_ll_lat"),
@@ -131,14 +128,13 @@ def report_all_areas(
 ) -> DataFrame:
     """The daily cell and gear report for every non-NULL area code at once."""
     places = places_of(step)
-    a = _in_period(activity, start, end)
-    tagged = a.join(positions_in_areas(a, areas), "event_id")
+    tagged = positions_in_areas(_in_period(activity, start, end), areas)
     return (
         tagged.select(
             "area_full",
             floor_cell("lat", places).alias("cell_ll_lat"),
             floor_cell("lon", places).alias("cell_ll_lon"),
-            F.to_date("ts").alias("obs_date"),
+            utc_date().alias("obs_date"),
             "geartype",
             "fishing_hours",
         )
@@ -155,19 +151,17 @@ def outside_areas(activity: DataFrame, areas: DataFrame) -> DataFrame:
         .when(~S.valid_position(), "invalid")
         .when((lat == 0) & (lon == 0), "null_island")
     )
-    flagged = activity.select("event_id", "lat", "lon", reason.alias("reason"))
-    bad = flagged.where(F.col("reason").isNotNull())
-    candidates = flagged.where(F.col("reason").isNull())
-    inside = positions_in_areas(candidates.drop("reason"), areas).select("event_id").distinct()
-    outside = candidates.join(inside, "event_id", "left_anti").withColumn("reason", F.lit("outside"))
-    return bad.unionByName(outside)
+    found = S.locate(activity.select("event_id", "lat", "lon"), "lon", "lat", area_edges(areas), ["objectid", "area_full"], "_areas")
+    return found.select("event_id", "lat", "lon", F.coalesce(reason, F.when(F.size("_areas") == 0, "outside")).alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
 
 
-def approx_vessels(activity: DataFrame, rsd: float = 0.01, step: float = 0.01) -> DataFrame:
+def approx_vessels(activity: DataFrame, precision: int = 14, step: float = 0.01) -> DataFrame:
     """Approximate distinct vessels per cell and day among positions with positive hours.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; its sketches merge
-    map-side, so a busy cell costs no more than a quiet one.
+    HyperLogLog sketches of 2**``precision`` counters (under 1 % standard error).  A sketch
+    holds the few vessels of a quiet cell as a short exact list and merges map-side.
     """
     places = places_of(step)
     h = F.col("fishing_hours")
@@ -176,11 +170,11 @@ def approx_vessels(activity: DataFrame, rsd: float = 0.01, step: float = 0.01) -
         .select(
             floor_cell("lat", places).alias("cell_ll_lat"),
             floor_cell("lon", places).alias("cell_ll_lon"),
-            F.to_date("ts").alias("obs_date"),
+            utc_date().alias("obs_date"),
             "vessel_id",
         )
         .groupBy("cell_ll_lat", "cell_ll_lon", "obs_date")
-        .agg(F.approx_count_distinct("vessel_id", rsd).cast("double").alias("approx_vessels"))
+        .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("vessel_id", F.lit(precision)))).cast("double").alias("approx_vessels"))
     )
 
 
@@ -189,15 +183,15 @@ def window_edges(windows: DataFrame) -> DataFrame:
 
 
 def positions_in_windows(activity: DataFrame, windows: DataFrame) -> DataFrame:
-    """(event_id, area_modelling_window) for valid raw positions inside each window polygon."""
-    pts = activity.where(S.valid_position()).select("event_id", "lat", "lon")
-    return S.contains(pts, ["event_id"], "lon", "lat", window_edges(windows), ["area_modelling_window"])
+    """Valid raw positions with ``area_modelling_window``, one row for each window polygon they lie in."""
+    found = S.locate(activity.where(S.valid_position()), "lon", "lat", window_edges(windows), ["area_modelling_window"], "_windows")
+    return found.select("*", F.explode("_windows.area_modelling_window").alias("area_modelling_window")).drop("_windows")
 
 
 def vessel_effort_by_window(activity: DataFrame, windows: DataFrame) -> DataFrame:
     """Hours, fishing days and positions per window, vessel and calendar month."""
-    tagged = activity.join(positions_in_windows(activity, windows), "event_id")
-    d = F.to_date("ts")
+    tagged = positions_in_windows(activity, windows)
+    d = utc_date()
     h = F.col("fishing_hours")
     return (
         tagged.select("area_modelling_window", "vessel_id", d.alias("d"), "fishing_hours")
@@ -230,12 +224,17 @@ def activity_to_effort(activity: DataFrame, windows: DataFrame, step: float = 0.
     rows = activity.where(S.valid_position()).select(
         floor_cell("lat", places).cast("double").alias("cell_ll_lat"),
         floor_cell("lon", places).cast("double").alias("cell_ll_lon"),
-        decimal_date(F.to_date("ts")).alias("dec_date"),
+        decimal_date(utc_date()).alias("dec_date"),
         "geartype",
         "fishing_hours",
     )
-    labels = cells_in_windows(rows, windows, places)
-    return rows.join(labels, ["cell_ll_lat", "cell_ll_lon"]).select(
-        "cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"
+    centred = rows.withColumns({"_cy": cell_centre("cell_ll_lat", places), "_cx": cell_centre("cell_ll_lon", places)})
+    found = S.locate(centred, "_cx", "_cy", window_edges(windows), ["area_modelling_window"], "_windows")
+    return found.select(
+        "cell_ll_lat",
+        "cell_ll_lon",
+        "dec_date",
+        F.explode("_windows.area_modelling_window").alias("area_modelling_window"),
+        "geartype",
+        "fishing_hours",
     )
-

@@ -10,11 +10,11 @@ strictly east of the point.  Edge ends are ordered by latitude, so two
 polygons sharing a border compute the same crossing and a border point lands
 in exactly one of them.
 
-The join never copies a polygon onto a point.  Rings are exploded to edges,
-each edge is keyed by the latitude bands it spans, and points join the edges
-of their own band (an equi-join); crossings are then counted per point and
-feature.  The edge table is bounded by the polygon layer; it is broadcast
-only after its size has been checked.
+Containment is decided row by row.  Ring edges are gathered once per tile of the
+map and feature; a point joins the single row of its tile and counts the crossings
+in its arrays.  Points keep all their columns and are neither grouped nor joined
+back to themselves.  The tile table is as small as the polygon layer, so Spark
+normally broadcasts it; with a large layer the join shuffles by tile.
 """
 
 from __future__ import annotations
@@ -29,10 +29,9 @@ from ..functions.numeric import col_of
 EARTH_RADIUS_M = 6378137.0
 WEB_MERCATOR = 3857
 WGS84 = 4326
-# Height in degrees of the latitude bands that key edges and points.
+# Height in degrees of the latitude bands that key edges and points, and width of the tiles in a band.
 BAND_DEG = 0.25
-# Edge tables up to this many rows are broadcast to the point side.
-BROADCAST_EDGE_LIMIT = 2_000_000
+TILE_DEG = 1.0
 
 
 def valid_position(lat="lat", lon="lon") -> Column:
@@ -116,43 +115,56 @@ def edges(features: DataFrame, keys: list[str], geometry: str = "geometry", band
     )
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``limit``; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if df.count() <= limit else df
+def tiles(edge_table: DataFrame, feature_keys: list[str], width: float = TILE_DEG) -> DataFrame:
+    """One row per tile (band, column): the features there, each with the edges that a ray eastward can cross."""
+    parts = edge_table.groupBy(*feature_keys, "band").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+        F.min(F.least("x1", "x2")).alias("west"),
+        F.max(F.greatest("x1", "x2")).alias("east"),
+    )
+    column = F.explode(F.sequence(F.floor(F.col("west") / width), F.floor(F.col("east") / width))).alias("column")
+    reachable = F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= F.col("column") * F.lit(width))
+    return (
+        parts.select(*feature_keys, "band", "edges", column)
+        .groupBy("band", "column")
+        .agg(F.collect_list(F.struct(F.struct(*feature_keys).alias("key"), reachable.alias("edges"))).alias("tile"))
+    )
 
 
-def contains(
-    points: DataFrame,
-    point_keys: list[str],
-    x: str,
-    y: str,
-    edge_table: DataFrame,
-    feature_keys: list[str],
-    band: float = BAND_DEG,
-    broadcast: bool = True,
+def locate(
+    points: DataFrame, x: str, y: str, edge_table: DataFrame, feature_keys: list[str], name: str, band: float = BAND_DEG, width: float = TILE_DEG
 ) -> DataFrame:
-    """(point_keys, feature_keys) for every point inside a feature under the even-odd rule.
+    """``points`` with the column ``name``: an array of the distinct ``feature_keys`` of the features each row lies in.
 
-    ``points`` must be unique on ``point_keys``; ``edge_table`` comes from
-    :func:`edges` with the same ``band``.
+    ``edge_table`` comes from :func:`edges` with the same ``band``.  Rows without a
+    usable position, and those in no feature, get an empty array.
     """
     px, py = F.col(x), F.col(y)
-    p = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)).select(
-        *point_keys, px.alias("_px"), py.alias("_py"), F.floor(py / band).alias("band")
-    )
-    e = checked_broadcast(edge_table) if broadcast else edge_table
-    j = p.join(e, "band")
-    x_int = F.col("x1") + (F.col("_py") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    crossing = (F.col("y1") <= F.col("_py")) & (F.col("_py") < F.col("y2")) & (x_int > F.col("_px"))
-    return (
-        j.where(crossing)
-        .groupBy(*point_keys, *feature_keys)
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") % 2 == 1)
-        .select(*point_keys, *feature_keys)
+    usable = px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)
+    index = tiles(edge_table, feature_keys, width).withColumnsRenamed({"band": "_band", "column": "_column", "tile": "_tile"})
+    keyed = points.withColumns({"_at_band": F.when(usable, F.floor(py / band)), "_at_column": F.when(usable, F.floor(px / width))})
+
+    def crossed(e: Column) -> Column:
+        at = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+        return (e["y1"] <= py) & (py < e["y2"]) & (at > px)
+
+    inside = F.filter("_tile", lambda f: F.size(F.filter(f["edges"], crossed)) % 2 == 1)
+    joined = keyed.join(index, (F.col("_at_band") == F.col("_band")) & (F.col("_at_column") == F.col("_column")), "left")
+    found = F.array_distinct(F.transform(inside, lambda f: f["key"]))
+    return joined.withColumn(name, F.coalesce(found, F.array())).drop(
+        "_at_band", "_at_column", "_band", "_column", "_tile"
     )
 
 
+def contains(
+    points: DataFrame, point_keys: list[str], x: str, y: str, edge_table: DataFrame, feature_keys: list[str], band: float = BAND_DEG
+) -> DataFrame:
+    """(point_keys, feature_keys) for every row of ``points`` and feature it lies in."""
+    p = points.select(*point_keys, F.col(x).alias("_px"), F.col(y).alias("_py"))
+    found = locate(p, "_px", "_py", edge_table, feature_keys, "_in", band)
+    return found.select(*point_keys, F.explode("_in").alias("_in")).select(*point_keys, *(F.col(f"_in.{k}").alias(k) for k in feature_keys))
+
+
 def grid_points(features: DataFrame, keys: list[str], step: float = 0.01, geometry: str = "geometry") -> DataFrame:
     """Centres of the ``step`` grid cells whose centres fall in each feature's bounding box."""
     places = round(-math.log10(step))

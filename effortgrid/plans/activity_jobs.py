@@ -124,20 +124,16 @@ def window_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effort_by_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours and rows per sea-area code and month, placing each cell centre in the area polygons."""
-    e = effort(spark, data_dir)
-    cells = (
-        e.select("cell_ll_lat", "cell_ll_lon")
-        .where(F.col("cell_ll_lat").isNotNull() & F.col("cell_ll_lon").isNotNull())
-        .distinct()
-        .select("cell_ll_lat", "cell_ll_lon", cell_centre("cell_ll_lat").alias("cy"), cell_centre("cell_ll_lon").alias("cx"))
-    )
-    inside = S.contains(
-        cells, ["cell_ll_lat", "cell_ll_lon"], "cx", "cy", A.area_edges(areas(spark, data_dir)), ["objectid", "area_full"]
-    ).select("cell_ll_lat", "cell_ll_lon", "area_full").distinct()
-    tagged = with_day(e).join(inside, ["cell_ll_lat", "cell_ll_lon"], "left")
-    return tagged.groupBy("area_full", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+    # One row per cell, month and code is placed, not every observation of a busy cell.
+    e = with_day(effort(spark, data_dir)).groupBy("cell_ll_lat", "cell_ll_lon", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         sum_skip_missing("fishing_hours").alias("fishing_hours"), F.count("*").alias("n_rows")
     )
+    has_cell = F.col("cell_ll_lat").isNotNull() & F.col("cell_ll_lon").isNotNull()
+    e = e.withColumns({"_cy": F.when(has_cell, cell_centre("cell_ll_lat")), "_cx": F.when(has_cell, cell_centre("cell_ll_lon"))})
+    found = S.locate(e, "_cx", "_cy", A.area_edges(areas(spark, data_dir)), ["objectid", "area_full"], "_areas")
+    codes = F.array_distinct(F.transform("_areas", lambda a: a["area_full"]))
+    tagged = found.withColumn("area_full", F.explode_outer(codes))
+    return tagged.groupBy("area_full", "year", "month").agg(F.sum("fishing_hours").alias("fishing_hours"), F.sum("n_rows").alias("n_rows"))
 
 
 def window_area_overlap(spark: SparkSession, data_dir: str, step: float = 0.01) -> DataFrame:

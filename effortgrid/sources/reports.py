@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 KNOWN_COLUMNS = ("cell_ll_lat", "cell_ll_lon", "obs_date", "geartype", "fishing_hours", "vessel_count")
 NUMERIC_COLUMNS = ("cell_ll_lat", "cell_ll_lon", "fishing_hours")
 
-# One CSV field after a separator (or at the start): a quoted field with optional
-# surrounding spaces, or any run of non-comma characters.
-_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+# One CSV field after its separator: a quoted field with optional surrounding
+# spaces up to the next separator, or any run of non-comma characters.
+_FIELD = r',(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
+_QUOTED = r'^\s*"(?:[^"]|"")*"\s*$'
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _INTEGER = r"^[+-]?\d+$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -63,7 +64,8 @@ def read_landing(spark, root: str, recursive: bool = True) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    # A separator before the first field as well, so that an empty first field counts.
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -145,20 +147,22 @@ def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
         lines.where((F.col("line_number") > 1) & (F.col("raw_line") != "") & ~unknown)
         .repartition(n, "source_path", "line_number")
     )
-    f = F.transform(_fields(F.col("raw_line")), lambda x: _unquote(x))
+    broken = lambda x: F.ltrim(x).startswith('"') & ~x.rlike(_QUOTED)
+    f = F.transform(_fields(F.col("raw_line")), lambda x: F.struct(_unquote(x).alias("value"), broken(x).alias("broken")))
     # Emitting the parsed fields from a generator keeps later filters on the
     # reason from inlining (and so repeating) the field split once per column.
     d = data.select("source_path", "line_number", "raw_line", "header", F.explode(F.array(f)).alias("f"))
 
     def raw(name: str) -> Column:
         i = F.array_position(F.col("header"), name)
-        return F.when(i > 0, F.try_element_at(F.col("f"), i.cast("int")))
+        return F.when(i > 0, F.try_element_at(F.col("f"), i.cast("int"))["value"])
 
     v = d.select(
         "source_path",
         "line_number",
         "raw_line",
-        (F.size("f") != F.size("header")).alias("bad_count"),
+        # Text beside a quoted field leaves no certain way to tell the fields apart.
+        ((F.size("f") != F.size("header")) | F.exists("f", lambda x: x["broken"])).alias("bad_count"),
         *[raw(c).alias(c) for c in KNOWN_COLUMNS],
     )
     num_ok = None

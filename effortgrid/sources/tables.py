@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable location of a stored table derived from the inputs in ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "effortgrid", tag, name)
 
 

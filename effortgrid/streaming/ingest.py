@@ -9,11 +9,12 @@ checkpoint folder on shared storage.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from ..functions.dates import utc_date
 from ..functions.numeric import places_of
 from ..operators import activity as A
 from ..sources import reports as R
@@ -51,8 +52,7 @@ def report_stream(
     src = reader.parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.orderBy("modified_at", "path")
-        _write_batch(R.accepted_rows(ordered), table, batch_id)
+        _write_batch(R.accepted_rows(batch), table, batch_id)
 
     return (
         src.writeStream.foreachBatch(load)
@@ -64,9 +64,12 @@ def report_stream(
 
 def staged_table(spark: SparkSession, table: str) -> DataFrame:
     """Accepted report lines loaded so far by :func:`report_stream`."""
+    schema = StructType([*STAGED_REPORT.fields, StructField("batch_id", LongType())])
     try:
-        return spark.read.schema(STAGED_REPORT.add("batch_id", "long")).parquet(table).select(*R.STAGED_COLUMNS)
-    except Exception:
+        return spark.read.schema(schema).parquet(table).select(*R.STAGED_COLUMNS)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STAGED_REPORT)
 
 
@@ -81,10 +84,8 @@ def daily_cell_stream(
 ):
     """Start the daily cell effort stream: hours and positions per cell, UTC day and gear type.
 
-    The running aggregate is kept in checkpointed state without a watermark,
-    so a row arriving months late still updates its day.  Each batch appends
-    the keys it changed, with their new totals, to a change table;
-    :func:`daily_cell_table` reads the newest value per key.
+    Each batch appends its own partial sums, so the stream keeps no state and a row
+    arriving months late still counts; :func:`daily_cell_table` adds the parts up.
     """
     places = places_of(step)
     reader = spark.readStream.schema(VESSEL_ACTIVITY).option("maxFilesPerTrigger", files_per_batch)
@@ -94,14 +95,17 @@ def daily_cell_stream(
     cells = src.where(A.S.valid_position()).select(
         A.floor_cell("lat", places).alias("cell_ll_lat"),
         A.floor_cell("lon", places).alias("cell_ll_lon"),
-        F.to_date("ts").alias("obs_date"),
+        utc_date().alias("obs_date"),
         "geartype",
         "fishing_hours",
     )
-    agg = cells.groupBy(*DAILY_KEY).agg(F.sum("fishing_hours").alias("fishing_hours"), F.count("*").alias("n_positions"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*DAILY_KEY).agg(F.sum("fishing_hours").alias("fishing_hours"), F.count("*").alias("n_positions"))
+        _write_batch(sums, table, batch_id)
+
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, table, batch_id))
+        cells.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -109,18 +113,18 @@ def daily_cell_stream(
 
 
 def daily_cell_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily totals: the newest change of every key."""
+    """Current daily totals: the batches' partial sums added up."""
     schema = (
         "cell_ll_lat decimal(5,2), cell_ll_lon decimal(5,2), obs_date date, geartype string, "
         "fishing_hours double, n_positions bigint, batch_id long"
     )
-    changes = spark.read.schema(schema).parquet(table)
-    newest = F.max_by(F.struct("fishing_hours", "n_positions"), "batch_id")
-    return changes.groupBy(*DAILY_KEY).agg(newest.alias("v")).select(
-        *DAILY_KEY, F.col("v.fishing_hours").alias("fishing_hours"), F.col("v.n_positions").alias("n_positions")
-    )
+    parts = spark.read.schema(schema).parquet(table)
+    return parts.groupBy(*DAILY_KEY).agg(F.sum("fishing_hours").alias("fishing_hours"), F.sum("n_positions").alias("n_positions"))
+
 
+def landing_folder(data_dir: str, table: str) -> str:
+    """The path of one input table, a file or a folder of files on any storage, to be read as a stream.
 
-def landing_folder(data_dir: str, table: str) -> tuple[str, str]:
-    """Folder and file filter that present one input table as a landing folder."""
-    return os.path.abspath(data_dir), f"{table}.parquet"
+    File streams accept a single file only where a pattern names it.
+    """
+    return f"{data_dir}/{table}.parque[t]"
