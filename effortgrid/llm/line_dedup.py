@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..sources.tables import materialize, run_path
 from .hashing import hashed_lines
@@ -85,7 +86,7 @@ def _line_hashes(min_chars: int):
     return run
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(t, gone):
         if gone is None:

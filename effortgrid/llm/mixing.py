@@ -39,7 +39,8 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
     rest = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0.0))) / F.sum("weight").over(rest)
     levelled = nodes.withColumn("level", F.when(level * F.col("weight") <= F.col("capacity"), level))
-    common = F.min_by("level", F.when(F.col("level").isNotNull(), F.col("capacity") / F.col("weight"))).over(Window.partitionBy(*parent))
+    # Behind that child the levels only fall, since they count it as full.
+    common = F.max("level").over(Window.partitionBy(*parent))
     return levelled.withColumn("budget", F.least("capacity", F.greatest(F.coalesce(common * F.col("weight"), F.col("capacity")), F.lit(0.0)))).drop("level")
 
 

@@ -151,7 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
         for batch in batches:
             for first, rows in hashed_trigrams(batch["text"], BUCKETS):
                 z = np.array([v @ model.weights[c] + model.bias if len(c) else -np.inf for c, v in rows])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(rows)), pa.array(1 / (1 + np.exp(-np.clip(z, -700, 700))))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(rows)), pa.array(np.where(np.isneginf(z), 0.0, 1 / (1 + np.exp(-np.clip(z, -700, 700)))))], names=["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
     return scored.withColumn("keep", F.col("score") >= threshold)
