@@ -135,7 +135,8 @@ def _orient(pieces, index):
         mx, my = (a[0] + b[0]) / 2, (a[1] + b[1]) / 2
         dx, dy = b[0] - a[0], b[1] - a[1]
         ln = math.hypot(dx, dy)
-        eps = max(ln * 1e-4, 10.0**-SNAP * 10)
+        # Just beside the piece, however long it is: areas and gaps may be narrow.
+        eps = 10.0**-SNAP * 100
         left = (mx - dy / ln * eps, my + dx / ln * eps)
         out.append((a, b) if index.inside(left) else (b, a))
     return out
@@ -170,7 +171,9 @@ def _trace(directed):
                 break
             used.add((v, best))
             u, v = v, best
-        if loop[-1] == loop[0] and len(loop) >= 4:
+        if loop[-1] != loop[0]:
+            raise ValueError(f"the boundary of a polygon does not close at {loop[-1]}")
+        if len(loop) >= 4:
             loops.append(loop)
     return loops
 
@@ -230,8 +233,3 @@ def repair(polygons):
     area = sum(a for a, _ in shells) + sum(a for a, _ in holes)
     closed = [[ring + ring[:1] for ring in poly] for poly in out]
     return closed, area
-
-
-def even_odd_area(polygons) -> float:
-    """Covered area of the even-odd set, from the repaired form."""
-    return repair(polygons)[1]

@@ -98,9 +98,14 @@ def on_grid_index(c, places: int = 2) -> Column:
     return F.when(k / F.lit(float(10**places)) == c, k)
 
 
-def index_to_decimal(idx, places: int = 2, out_type: str = COORD) -> Column:
-    """Turn an integer cell index back into its exact decimal coordinate."""
-    return (col_of(idx).cast("decimal(20,0)") / F.lit(10**places)).cast(out_type)
+def coord_type(places: int) -> str:
+    """Decimal type of coordinates below 1000 with ``places`` decimals."""
+    return f"decimal({3 + places},{places})"
+
+
+def index_to_decimal(idx, places: int = 2, out_type: str | None = None) -> Column:
+    """Turn an integer cell index back into its exact decimal coordinate; NULL where it does not fit the type."""
+    return (col_of(idx).cast("decimal(20,0)") / F.lit(10**places)).try_cast(out_type or coord_type(places))
 
 
 def index_to_double(idx, places: int = 2) -> Column:
@@ -119,7 +124,7 @@ def floor_index(c, places: int = 2) -> Column:
     return F.when(fast, fl).otherwise(F.when(F.abs(c) < _INDEX_LIMIT_EXACT, exact))
 
 
-def floor_cell(c, places: int = 2, out_type: str = COORD) -> Column:
+def floor_cell(c, places: int = 2, out_type: str | None = None) -> Column:
     """Lower-left cell corner: floor(value * 10**places) / 10**places on the 15-digit decimal."""
     return index_to_decimal(floor_index(c, places), places, out_type)
 

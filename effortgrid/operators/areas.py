@@ -1,48 +1,27 @@
-"""Sea-area layer preparation: repair, reprojection, naming and per-area export.
+"""Sea-area layer preparation: repair, reprojection and naming.
 
 Repair runs per feature in a Python helper on the executors; everything else
-is built-in expressions.  Export groups the features by area code and writes
-each code's layer and archive from the task that holds the group, so the
-driver never sees a geometry.
+is built-in expressions.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
-from ..functions import shapefile as SHP
 from ..functions.names import safe_name
 from ..sources.schemas import GEOMETRY
 from . import spatial as S
 
 # The Python helpers travel with the tasks, so executors need no installed copy of this package.
-for _module in (G, SHP, sys.modules[__name__]):
+for _module in (G, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-ATTRIBUTES = [
-    ("objectid", "N"),
-    ("major_fa", "C"),
-    ("subarea", "C"),
-    ("division", "C"),
-    ("subdivision", "C"),
-    ("unit", "C"),
-    ("area_full", "C"),
-    ("area_27", "C"),
-    ("shape_length", "N"),
-    ("shape_area", "N"),
-    ("shape_length_1", "N"),
-    ("shape_area_1", "N"),
-]
-
 REPAIRED = T.StructType([T.StructField("geometry", GEOMETRY), T.StructField("area_m2", T.DoubleType())])
 
 
@@ -101,68 +80,3 @@ def area_table(areas: DataFrame) -> DataFrame:
         *S.bounding_box("geometry"),
         F.col("srid").cast("int"),
     )
-
-
-MANIFEST = T.StructType(
-    [
-        T.StructField("area_full", T.StringType()),
-        T.StructField("safe_name", T.StringType()),
-        T.StructField("n_features", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("archive", T.StringType()),
-    ]
-)
-
-
-def _write_atomic(path: str, data: bytes) -> None:
-    tmp = f"{path}.tmp-{os.getpid()}-{id(data)}"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-
-
-def _export_group(out_root: str, run_folder: str):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        code = pdf["area_full"].iloc[0]
-        name = pdf["safe_name"].iloc[0]
-        folder = f"{run_folder}/{name}"
-        row = {
-            "area_full": code,
-            "safe_name": name,
-            "n_features": len(pdf),
-            "folder": folder,
-            "archive": f"{folder}.zip",
-        }
-        if bool(pdf["collides"].iloc[0]):
-            return pd.DataFrame([{**row, "status": "rejected"}])[[f.name for f in MANIFEST]]
-        feats = []
-        for rec in pdf.to_dict("records"):
-            g = rec.get("geometry_json")
-            polys = None if g is None else [[[(p["x"], p["y"]) for p in ring] for ring in poly] for poly in json.loads(g)]
-            feats.append({**{a: rec.get(a) for a, _ in ATTRIBUTES}, "geometry": polys})
-        files = SHP.layer_files(feats, ATTRIBUTES)
-        layer_dir = os.path.join(out_root, run_folder, name)
-        os.makedirs(layer_dir, exist_ok=True)
-        named = {f"{name}.{ext}": data for ext, data in files.items()}
-        for base, data in named.items():
-            _write_atomic(os.path.join(layer_dir, base), data)
-        _write_atomic(os.path.join(out_root, run_folder, f"{name}.zip"), SHP.zip_bytes(named))
-        return pd.DataFrame([{**row, "status": "written"}])[[f.name for f in MANIFEST]]
-
-    return write
-
-
-def export_layers(areas: DataFrame, out_root: str, run_folder: str) -> DataFrame:
-    """Write one polygon layer and one zip archive per area code; returns the manifest.
-
-    Features must already be repaired and in degrees.  Codes whose safe name is
-    unsafe or shared are rejected and write nothing.  An existing layer of the
-    same name is replaced file by file through atomic renames, so a retried
-    task leaves complete files.
-    """
-    names = output_names(areas).select("area_full", "safe_name", "collides")
-    tagged = areas.where(F.col("area_full").isNotNull()).join(names, "area_full")
-    # Ragged nested arrays travel to pandas as JSON text.
-    cols = [a for a, _ in ATTRIBUTES] + [F.to_json("geometry").alias("geometry_json"), "safe_name", "collides"]
-    return tagged.select(*cols).groupBy("area_full").applyInPandas(_export_group(out_root, run_folder), MANIFEST)

@@ -1,11 +1,7 @@
 """Connected fishing grounds: components of active grid cells.
 
 Two active cells of a window are neighbours when they share an edge of the
-0.01 degree grid.  Components are found with the alternating large-star /
-small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014), which needs O(log^2 n) rounds of joins and min-aggregations
-and never gathers a component's members in one place.  Every round is written
-out to cut the lineage, so a lost executor only repeats the current round.
+0.01 degree grid.
 """
 
 from __future__ import annotations
@@ -15,61 +11,26 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import index_to_decimal, on_grid_index
 from ..sources.tables import materialize, run_path
+from .components import connected_components
 
 # Node ids order cells by latitude, then longitude.
 _LAT_SHIFT = 100_000
 _LON_SHIFT = 50_000
-MAX_ROUNDS = 64
 
 
 def node_id(lat_idx, lon_idx):
     return (F.col(lat_idx) + _LAT_SHIFT) * 1_000_000 + (F.col(lon_idx) + _LON_SHIFT)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("g", "u", "v").unionByName(edges.select("g", F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    adj = _both_ways(edges)
-    m = adj.groupBy("g", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        adj.where(F.col("v") > F.col("u"))
-        .join(m, ["g", "u"])
-        .select("g", F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = adj.groupBy("g", "u").agg(F.min("v").alias("m"))
-    to_min = adj.join(m, ["g", "u"]).select("g", F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("g", "u", F.col("m").alias("v"))
-    return to_min.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has columns (g, id); ``edges`` has (g, u, v) with ids of one
     group ``g``.  Returns (g, id, label).
     """
-    spark = nodes.sparkSession
-    e = materialize(edges.select("g", "u", "v"), run_path(spark, "edges"))
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), run_path(spark, "edges"))
-        if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
-            e = nxt
-            break
-        e = nxt
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # At convergence every component is a star pointing at its smallest id.
-    label = _both_ways(e).groupBy("g", "u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
-    return nodes.join(label.withColumnRenamed("u", "id"), ["g", "id"], "left").select(
-        "g", "id", F.coalesce("label", F.col("id")).alias("label")
-    )
+    end = lambda c: F.struct("g", F.col(c).alias("id")).alias(c)
+    found = connected_components(edges.select(end("u"), end("v"))).select("id.g", "id.id", F.col("label.id").alias("label"))
+    return nodes.join(found, ["g", "id"], "left").select("g", "id", F.coalesce("label", F.col("id")).alias("label"))
 
 
 def fishing_grounds(sparse: DataFrame, windows, gear: str = "towed") -> DataFrame:

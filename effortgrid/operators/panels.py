@@ -23,11 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS, TOTAL_GROUP, gear_group, raw_values_of
+from ..functions.gears import PANEL_GROUPS, TOTAL_GROUP, gear_group, raw_values_of
 from ..functions.numeric import (
-    COORD,
     DATE3,
     cell_index,
+    coord_type,
     index_to_decimal,
     index_to_double,
     on_grid_index,
@@ -250,33 +250,26 @@ def dense_panel(
     )
 
 
-def expansion_partitions(sparse: DataFrame, step: float = 0.01, max_rows: int | None = None, floor: int | None = None) -> int:
+def expansion_partitions(sparse: DataFrame, step: float = 0.01, floor: int | None = None) -> int:
     """Task count for the expansion stage, from the exact panel size computed before expanding.
 
     The row count follows from bounds and dates (one small row per slice), so
-    partitions are sized for the output rather than the input.  ``max_rows``
-    guards against a stray coordinate inflating a panel: the job fails instead
-    of writing a runaway grid.
+    partitions are sized for the output rather than the input.
     """
     total = grid_bounds(sparse, step).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n")).first()["n"]
-    if max_rows is not None and total > max_rows:
-        raise ValueError(f"dense panels would have {total} rows, above the limit of {max_rows}")
     if floor is None:
         floor = sparse.sparkSession.sparkContext.defaultParallelism
     return max(floor, -(-int(total) // ROWS_PER_TASK))
 
 
-def label_panel(df: DataFrame) -> DataFrame:
+def label_panel(df: DataFrame, step: float = 0.01) -> DataFrame:
     """Panel columns in their published order and types."""
+    coordinate = coord_type(places_of(step))
     return df.select(
         F.col("geartype").cast("string"),
         F.col("area_modelling_window").cast("string"),
-        F.col("cell_ll_lat").cast(COORD),
-        F.col("cell_ll_lon").cast(COORD),
+        F.col("cell_ll_lat").cast(coordinate),
+        F.col("cell_ll_lon").cast(coordinate),
         F.col("dec_date").cast(DATE3),
         F.col("fishing_hours").cast("double"),
     )
-
-
-def default_windows() -> tuple[str, ...]:
-    return PANEL_WINDOWS

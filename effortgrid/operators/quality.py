@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import nearest_day
 from ..functions.gears import GEAR_GROUPS, LISTED_GEARS, gear_group
-from ..functions.numeric import DATE3, on_grid_index, round_coord, round_date, sum_skip_missing
+from ..functions.numeric import DATE3, on_grid_index, round_date, round_places, sum_skip_missing
 
 RAW_KEY = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window"]
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
@@ -150,7 +150,7 @@ def quality_profile(effort: DataFrame) -> DataFrame:
     lat, lon, h, g = F.col("cell_ll_lat"), F.col("cell_ll_lon"), F.col("fishing_hours"), F.col("geartype")
     both = lat.isNotNull() & lon.isNotNull()
     off = both & (
-        (lat != round_coord(lat).cast("double")) | (lon != round_coord(lon).cast("double"))
+        (lat != round_places(lat, 2).cast("double")) | (lon != round_places(lon, 2).cast("double"))
     )
 
     def weighted(cond):

@@ -11,7 +11,7 @@ from ..operators import activity as A
 from ..operators import panels as P
 from ..operators import spatial as S
 from ..operators.summaries import with_day
-from ..sources.tables import materialize, read_table, run_path, store_path
+from ..sources.tables import materialize, publish, read_table, run_path, store_path
 
 DEFAULT_AREA = "93.5.c"
 
@@ -78,7 +78,7 @@ def activity_dense_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     effort = A.activity_to_effort(activity(spark, data_dir), windows(spark, data_dir))
     sparse = materialize(P.sparse_effort(effort, PANEL_GROUPS, PANEL_WINDOWS), run_path(spark, "activity_sparse"))
     panel = P.label_panel(P.dense_panel(sparse, partitions=P.expansion_partitions(sparse)))
-    stored = materialize(panel, store_path(spark, data_dir, "activity_panels"), ["geartype", "area_modelling_window"])
+    stored = publish(panel, store_path(spark, data_dir, "activity_panels"), ["geartype", "area_modelling_window"])
     return stored.select(*P.PANEL_COLUMNS)
 
 

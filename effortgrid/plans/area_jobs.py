@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.names import run_folder
 from ..operators import areas as AR
 from ..operators import regions as RG
 from ..operators import spatial as S
-from ..sources.tables import materialize, read_table, store_path
+from ..sources.tables import publish, read_table, store_path
 
 
 def areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,21 +32,7 @@ def repair_area_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_area_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired, reprojected areas with bounding boxes, saved as a table."""
-    return materialize(AR.area_table(areas(spark, data_dir)), store_path(spark, data_dir, "area_table"))
-
-
-def prepare_area_layers(
-    spark: SparkSession, data_dir: str, run_date: str | None = None, out_root: str | None = None
-) -> DataFrame:
-    """Repair, reproject and split the layer into per-code layers and archives under a dated folder.
-
-    The export runs once; its manifest is stored and returned.
-    """
-    run_date = run_date or dt.datetime.now(dt.timezone.utc).date().isoformat()
-    root = out_root or store_path(spark, data_dir, "area_layers")
-    prepared = S.reproject(AR.repair(areas(spark, data_dir)))
-    manifest = AR.export_layers(prepared, root, run_folder("areas", run_date))
-    return materialize(manifest, store_path(spark, data_dir, f"area_layers_manifest/{run_date}"))
+    return publish(AR.area_table(areas(spark, data_dir)), store_path(spark, data_dir, "area_table"))
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:

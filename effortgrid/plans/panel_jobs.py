@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS, TOTAL_GROUP
 from ..operators import panels as P
-from ..sources.tables import materialize, read_table, run_path, store_path
+from ..sources.tables import materialize, publish, published, read_table, run_path, store_path
 
 PANEL_SCHEMA = (
     "cell_ll_lat decimal(5,2), cell_ll_lon decimal(5,2), dec_date decimal(7,3), fishing_hours double, "
@@ -29,7 +29,7 @@ def effort(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_gear_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the effort fact table with its gear group added."""
     df = P.classify_gears(effort(spark, data_dir))
-    return materialize(df, store_path(spark, data_dir, "effort_classified"))
+    return publish(df, store_path(spark, data_dir, "effort_classified"))
 
 
 def stored_sparse(
@@ -49,8 +49,7 @@ def stored_sparse(
     (replaced on rerun); without, it is an intermediate of this run.
     """
     sparse = P.sparse_effort(effort(spark, data_dir), groups, windows, total=total, snap=snap, step=step)
-    path = store_path(spark, data_dir, name) if name else run_path(spark, "sparse")
-    return materialize(sparse, path)
+    return publish(sparse, store_path(spark, data_dir, name)) if name else materialize(sparse, run_path(spark, "sparse"))
 
 
 def sparse_effort_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +83,20 @@ def build_panels(
     step: float = 0.01,
     total: bool = False,
     snap: bool = False,
-    max_rows: int | None = None,
     table: str | None = None,
 ) -> DataFrame:
     """Build dense panels for gear groups x windows and store them partitioned by gear group and window.
 
-    Returns the stored table.  ``max_rows`` optionally caps the total panel
-    size; above it the job fails before expanding anything.
+    Returns the stored table.  Within its files rows are sorted by cell and date, so a
+    read of a few cells skips most row groups.
     """
     sparse = stored_sparse(spark, data_dir, groups, windows, total=total, snap=snap, step=step)
-    parts = P.expansion_partitions(sparse, step, max_rows)
-    panel = P.label_panel(P.dense_panel(sparse, step, parts))
+    parts = P.expansion_partitions(sparse, step)
+    panel = P.label_panel(P.dense_panel(sparse, step, parts), step)
+    panel = panel.sortWithinPartitions("geartype", "area_modelling_window", "cell_ll_lat", "cell_ll_lon", "dec_date")
     if table is None:
         table = ("total_panels" if total else "panels") + ("_snapped" if snap else "")
-    stored = materialize(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"])
+    stored = publish(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"])
     return stored.select(*P.PANEL_COLUMNS)
 
 
@@ -116,20 +115,15 @@ def snapped_effort_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panels(spark, data_dir, snap=True)
 
 
-def load_panel(spark: SparkSession, path: str, gear: str, window: str) -> DataFrame:
-    """Read one slice of a stored panel table; partition filters skip every other slice."""
-    df = spark.read.schema(PANEL_SCHEMA).parquet(path)
-    return df.where((F.col("geartype") == gear) & (F.col("area_modelling_window") == window)).select(
-        *P.PANEL_COLUMNS
-    )
+def stored_panels(spark: SparkSession, data_dir: str, total: bool = False) -> DataFrame:
+    """The stored towed and static panels, or the total panels; built only when there are none yet."""
+    found = published(spark, store_path(spark, data_dir, "total_panels" if total else "panels"))
+    if found is not None:
+        return found.select(*P.PANEL_COLUMNS)
+    return total_effort_panels(spark, data_dir) if total else dense_effort_panels(spark, data_dir)
 
 
 def load_window_panel(spark: SparkSession, data_dir: str, gear: str = TOTAL_GROUP, window: str = "area_b_east") -> DataFrame:
-    """Build (or rebuild) the stored panels, then fetch one gear group and window slice."""
-    if gear == TOTAL_GROUP:
-        total_effort_panels(spark, data_dir)
-        path = store_path(spark, data_dir, "total_panels")
-    else:
-        dense_effort_panels(spark, data_dir)
-        path = store_path(spark, data_dir, "panels")
-    return load_panel(spark, path, gear, window)
+    """One gear group and window of the stored panels; partition filters skip every other slice."""
+    panels = stored_panels(spark, data_dir, total=gear == TOTAL_GROUP)
+    return panels.where((F.col("geartype") == gear) & (F.col("area_modelling_window") == window))

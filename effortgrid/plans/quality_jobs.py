@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS
 from ..operators import quality as Q
-from ..sources.tables import materialize, store_path
-from .panel_jobs import effort, stored_sparse, dense_effort_panels, total_effort_panels
+from ..sources.tables import publish, store_path
+from .panel_jobs import effort, stored_panels, stored_sparse
 
 
 def positive_cell_effort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +18,9 @@ def positive_cell_effort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_panel_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive source effort against positive total-panel effort; stored as a table."""
-    panel = total_effort_panels(spark, data_dir)
+    panel = stored_panels(spark, data_dir, total=True)
     source = effort(spark, data_dir).where(F.col("area_modelling_window").isin(list(PANEL_WINDOWS)))
-    return materialize(Q.reconcile(source, panel), store_path(spark, data_dir, "panel_reconciliation"))
+    return publish(Q.reconcile(source, panel), store_path(spark, data_dir, "panel_reconciliation"))
 
 
 def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dense_effort_panels(spark, data_dir).unionByName(total_effort_panels(spark, data_dir))
+    return stored_panels(spark, data_dir).unionByName(stored_panels(spark, data_dir, total=True))
 
 
 def validate_dense_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ..functions.dates import decimal_date
 from ..operators import activity as A
 from ..sources import reports as R
 from ..sources.schemas import STAGED_REPORT
-from ..sources.tables import materialize, read_table, run_path, store_path
+from ..sources.tables import materialize, publish, read_table, run_path, store_path
 from .activity_jobs import activity, areas, windows
 
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
@@ -29,9 +29,13 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the table at ``path`` (created when absent); repeated rows are kept."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Append ``df`` to the table at ``path`` (created when absent) as a load of its own; returns that load's rows.
+
+    Repeated rows and repeated loads are kept; the table's ``load_id`` tells them apart.
+    """
+    load = uuid.uuid4().hex
+    df.withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/load_id={load}")
 
 
 def list_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +43,15 @@ def list_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every report file into a new staging table (appended to, repeats kept); rejected lines go to quarantine."""
+    """Append every report file to the staging table (repeats kept); rejected lines go to quarantine."""
     files = report_files(spark, data_dir)
     # Parse once; the staging and quarantine tables both read the stored parse.
     parsed = materialize(R.parse_lines(R.split_lines(files)), run_path(spark, "report_lines"))
     append_table(
         parsed.where(F.col("reason").isNotNull()).select("source_path", "line_number", "raw_line", "reason"),
-        run_path(spark, "report_quarantine"),
+        store_path(spark, data_dir, "report_rejected"),
     )
-    return append_table(parsed.where(F.col("reason").isNull()).select(*R.STAGED_COLUMNS), run_path(spark, "report_staging"))
+    return append_table(parsed.where(F.col("reason").isNull()).select(*R.STAGED_COLUMNS), store_path(spark, data_dir, "report_loads"))
 
 
 def report_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def report_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines of loadable files, stored in the quarantine table."""
     rejected = R.rejected_rows(report_files(spark, data_dir))
-    return materialize(rejected, store_path(spark, data_dir, "report_quarantine"))
+    return publish(rejected, store_path(spark, data_dir, "report_quarantine"))
 
 
 def to_observed(staged: DataFrame, windows_df: DataFrame) -> DataFrame:
@@ -70,9 +74,9 @@ def to_observed(staged: DataFrame, windows_df: DataFrame) -> DataFrame:
 
 
 def report_to_effort_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the loaded report rows into observed-effort rows, appended to a new observed-effort table."""
+    """Turn the loaded report rows into observed-effort rows, appended to the observed-effort table."""
     staged = R.accepted_rows(report_files(spark, data_dir))
-    return append_table(to_observed(staged, windows(spark, data_dir)), run_path(spark, "effort_observed"))
+    return append_table(to_observed(staged, windows(spark, data_dir)), store_path(spark, data_dir, "effort_observed"))
 
 
 def _current_version(spark: SparkSession, root: str) -> str | None:
@@ -130,15 +134,20 @@ REPORT_CSV_SCHEMA = (
 )
 
 
+# Keep the spaces around text values.
+AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_report_csv(report: DataFrame, base: str, name: str) -> DataFrame:
     """Write ``report`` as CSV (header, NA for missing) to ``base/name``, replacing an earlier export; read it back."""
     path = os.path.join(base, name)
-    report.write.mode("overwrite").option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+    report.write.mode("overwrite").option("header", True).option("nullValue", "NA").option("escape", '"').options(**AS_WRITTEN).csv(path)
     return (
         report.sparkSession.read.schema(REPORT_CSV_SCHEMA)
         .option("header", True)
         .option("nullValue", "NA")
         .option("escape", '"')
         .option("enforceSchema", False)
+        .options(**AS_WRITTEN)
         .csv(path)
     )

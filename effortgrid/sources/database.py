@@ -8,7 +8,6 @@ partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_database(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
@@ -36,8 +35,3 @@ def read_database(
     return spark.read.jdbc(
         url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1, numPartitions=num_partitions, properties=props
     )
-
-
-def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
-    """Add a unique, roughly evenly spread numeric key used to split parallel reads."""
-    return df.withColumn(name, F.monotonically_increasing_id())

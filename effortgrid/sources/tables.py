@@ -12,7 +12,9 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -66,3 +68,26 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path`` and return it.
+
+    A version is complete before the one-row ``current`` table points to it, and
+    earlier versions stay, so results that still read one are not broken.
+    """
+    version = f"{path}/version-{uuid.uuid4().hex}"
+    stored = materialize(df, version, partition_by)
+    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path}/current")
+    return stored
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table that :func:`publish` keeps at ``path``; None before the first."""
+    try:
+        row = spark.read.schema("version string").parquet(f"{path}/current").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(row["version"])

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import math
-import os
-import zipfile
 
 from compare import assert_same, duck
 
 from effortgrid.functions import geometry as G
-from effortgrid.functions import shapefile as SHP
 from effortgrid.plans import area_jobs as J
 from effortgrid.plans import area_sql as Q
 
@@ -85,30 +82,9 @@ def test_store_area_table_bounds(spark, small_dir):
         assert -180 <= r.min_lon <= r.max_lon <= 180 and -90 <= r.min_lat <= r.max_lat <= 90
 
 
-def test_prepare_layers_round_trip(spark, small_dir, scratch_dir):
-    out = os.path.join(scratch_dir, "layers")
-    manifest = J.prepare_area_layers(spark, small_dir, "2025-05-20", out)
-    rows = {r.area_full: r for r in manifest.collect()}
-    names = {r.area_full: r for r in J.area_output_names(spark, small_dir).collect()}
-    assert set(rows) == set(names)
-    table = {r.objectid: r for r in J.store_area_table(spark, small_dir).collect()}
-    for code, r in rows.items():
-        assert r.folder == f"areas_processed_on_2025-05-20/{r.safe_name}"
-        assert r.status == ("rejected" if names[code].collides else "written")
-        layer = os.path.join(out, r.folder)
-        if r.status == "rejected":
-            continue
-        base = r.safe_name
-        with zipfile.ZipFile(os.path.join(out, r.archive)) as z:
-            assert sorted(z.namelist()) == sorted(f"{base}.{e}" for e in ("cpg", "dbf", "prj", "shp", "shx"))
-        with open(os.path.join(layer, f"{base}.shp"), "rb") as fh:
-            shapes = SHP.read_polygons(fh.read())
-        assert len(shapes) == r.n_features
-        want = sum(G.repair([[[(p.x, p.y) for p in ring] for ring in poly] for poly in t.geometry])[1]
-                   for t in table.values() if t.area_full == code and t.geometry)
-        got = sum(G.repair(s)[1] for s in shapes if s)
-        assert math.isclose(got, want, rel_tol=1e-6, abs_tol=1e-9)
-    # A second run replaces the layers in place.
-    first = sorted(map(tuple, manifest.collect()))
-    again = J.prepare_area_layers(spark, small_dir, "2025-05-20", out)
-    assert sorted(map(tuple, again.collect())) == first
+def test_repair_keeps_thin_and_close_areas():
+    wide = 100_000.0
+    thin, a = G.repair([[_sq(0, 0, wide, 5)]])
+    assert len(thin) == 1 and math.isclose(a, 5 * wide)
+    both, a = G.repair([[_sq(0, 0, wide, wide)], [_sq(wide + 5, 0, 2 * wide + 5, wide)]])
+    assert len(both) == 2 and math.isclose(a, 2 * wide * wide)
