@@ -104,7 +104,9 @@ def mix_to_weights(
     upto = Window.partitionBy(*columns).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
     # One bucket of each leaf crosses the end of the prefix; a document at the end is taken if half of it fits.
+    # One row per leaf; once stored its size is known, and a large leaf need not move to meet it.
     edges = sums.where("_before <= _rest and _before + _sum > _rest").select(*columns, "_bucket", "_before")
+    edges = materialize(edges, run_path(spark, "crossing_buckets"))
     ordered = Window.partitionBy(*columns).orderBy("_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     crossing = placed.join(edges, [*columns, "_bucket"]).withColumn("_upto", F.col("_before") + F.sum("n_tokens").over(ordered))
     fits = F.when(F.col("_upto") - F.col("n_tokens") / 2 <= F.col("_rest"), F.col("_place"))
