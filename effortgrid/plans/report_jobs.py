@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.dates import decimal_date
 from ..operators import activity as A
@@ -35,7 +36,8 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     """
     load = uuid.uuid4().hex
     df.withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/load_id={load}")
+    schema = StructType([*df.schema.fields, StructField("load_id", StringType())])
+    return df.sparkSession.read.schema(schema).parquet(path).where(F.col("load_id") == load).drop("load_id")
 
 
 def list_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
