@@ -13,6 +13,8 @@ which removes them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -22,30 +24,34 @@ from pyspark.sql import functions as F
 from ..sources.tables import materialize, run_path
 from .hashing import PLAIN_WORDS, hashed_words, long_lists, mix
 
-# 1: the word counts, 0: it may differ.  Every position is ignored by some mask.
-MASKS = ("1110110111", "1011101101", "1101011011", "0111111110")
+# Masks by the least number of words of the items they serve.  1: the word counts, 0: it may differ.
+# Wherever a fifth of the words of a shorter item was replaced, or of a stretch of 12 to 29 words of
+# which 12 agree, one of the masks meets agreeing words only.  Longer stretches hold such a shorter one.
+MASKS = {
+    5: ("1111", "11011", "10111", "11101"),
+    10: ("1110111", "110100111", "1111101", "10011111", "1101010011"),
+    15: ("1110010111", "11111011", "1110001000111", "11011000111", "1101010010011", "110111000011"),
+}
 FILTER_BITS = 1 << 27
-MIN_WORDS = 5
+MIN_WORDS = min(MASKS)
+# Words kept on both sides of a seed, so that the stretch it was found in is whole.
+MARGIN = 30
 
 
 def _seeds(hashes: np.ndarray, owner: np.ndarray, masks: tuple[str, ...]):
     """For each mask, the starts of its windows inside one text and the windows' seeds."""
-    for number, mask in enumerate(masks):
+    for mask in masks:
         n = len(hashes) - len(mask) + 1
         if n <= 0:
             continue
         starts = np.flatnonzero(owner[:n] == owner[len(mask) - 1 :])
-        seed = np.full(len(starts), number * 1000 + len(mask), np.uint64)
+        seed = np.full(len(starts), int(mask, 2), np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
                 seed = seed * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + k]
         yield starts, mix(seed).view(np.int64)
 
 
-def _all_masks(short_sizes: list[int]) -> tuple[str, ...]:
-    return (*MASKS, *("1" * n for n in short_sizes))
-
-
 def _item_words(batches):
     for batch in batches:
         for words in hashed_words(batch["text"], PLAIN_WORDS):
@@ -108,20 +114,27 @@ def _document_regions(masks, bits: Broadcast, margin: int):
     return run
 
 
+def longest_overlap(same: np.ndarray, percent: int) -> tuple[int, int]:
+    """Start and end of the stretch with the most agreeing words of which at least ``percent`` of 100 agree."""
+    # A stretch holds the share when this sum is at its end no lower than at its start.
+    total = np.concatenate([[0], np.cumsum(np.where(same, 100 - percent, -percent))])
+    first = np.searchsorted(-np.minimum.accumulate(total), -total)
+    agreeing = np.concatenate([[0], np.cumsum(same)])
+    end = int(np.argmax(agreeing - agreeing[first]))
+    inside = np.flatnonzero(same[first[end] : end]) + first[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
+
+
 def _overlaps(percent: int):
-    """The longest overlap along an alignment in which at least ``percent`` of 100 words agree at every extension."""
+    """The longest overlap of a document and an item along each alignment."""
 
     def run(batches):
-        loss = percent / (100 - percent)
         for batch in batches:
             rows = []
             for doc, region_at, words, item_id, item, shift in zip(*(batch[c].to_pylist() for c in ("doc_id", "region_at", "words", "item_id", "item", "shift")), strict=True):
                 a, b = max(0, shift), min(len(words), shift + len(item))
                 same = np.array(words[a:b], np.int64) == np.array(item[a - shift : b - shift], np.int64)
-                # Best stretch when an agreeing word gains 1 and another loses so much that the share holds.
-                total = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -loss))])
-                end = int(np.argmax(total - np.minimum.accumulate(total)))
-                start = int(np.argmin(total[: end + 1]))
+                start, end = longest_overlap(same, percent)
                 rows.append((doc, item_id, region_at + a + start, a - shift + start, end - start, int(same[start:end].sum()), len(item)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 7)],
@@ -136,8 +149,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored.  Words are runs of letters and digits, compared in lower case.  An overlap counts when at
-    least ``min_overlap`` words of one stretch agree (all of them in a shorter item) and at
-    most a fifth of the stretch was replaced (``percent``).  Items of fewer than five words
+    least ``min_overlap`` words of one stretch agree and at most a fifth of the stretch was
+    replaced (``percent``); of a shorter item that share of all its words is enough.  The seeds
+    find every such overlap for the given defaults and stricter values.  Items of fewer than five words
     are phrases rather than passages and match nothing; so do NULL and empty texts and rows
     without an id.  Repeated rows yield one row.
 
@@ -146,13 +160,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
     """
     spark = docs.sparkSession
     items = materialize(benchmark.where("item_id is not null").select("item_id", F.lower("text").alias("text")).distinct().mapInArrow(_item_words, "item_id long, words array<long>"), run_path(spark, "items"))
-    span = len(MASKS[0])
-    short = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n").between(MIN_WORDS, span - 1)).distinct().collect()]
-    masks = _all_masks(sorted(short))
-    seeds = items.mapInArrow(_item_seeds(MASKS), "item_id long, item_at int, seed long")
-    for n in sorted(short):
-        whole = items.where(F.size("words") == n).mapInArrow(_item_seeds(masks), "item_id long, item_at int, seed long")
-        seeds = seeds.unionByName(whole)
+    lengths = sorted(MASKS)
+    least = F.array_max(F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.size("words")))
+    used = sorted(r[0] for r in items.select(least.alias("n")).where("n is not null").distinct().collect())
+    masks = tuple(m for n in used for m in MASKS[n])
+    seeds = reduce(DataFrame.unionByName, (items.where(least == n).mapInArrow(_item_seeds(MASKS[n]), "item_id long, item_at int, seed long") for n in used or lengths[:1]))
     seeds = materialize(seeds.distinct(), run_path(spark, "item_seeds"))
     # As unsigned numbers: the slot of a negative seed counts from 2**64.
     slot = F.pmod(F.col("seed"), F.lit(FILTER_BITS))
@@ -160,9 +172,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     for at, value in filled.collect():  # at most FILTER_BITS / 64 rows
         bits[at] = value
-    margin = 2 * span
     regions = docs.where("doc_id is not null").select("doc_id", F.lower("text").alias("text")).mapInArrow(
-        _document_regions(masks, spark.sparkContext.broadcast(bits.view(np.uint64)), margin), "doc_id long, region_at long, words array<long>, places array<int>, seeds array<long>"
+        _document_regions(masks, spark.sparkContext.broadcast(bits.view(np.uint64)), MARGIN), "doc_id long, region_at long, words array<long>, places array<int>, seeds array<long>"
     )
     regions = materialize(regions, run_path(spark, "regions"))
     hits = regions.select("doc_id", "region_at", F.explode(F.arrays_zip("places", "seeds")).alias("h"))
@@ -175,7 +186,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: int =
         .mapInArrow(_overlaps(percent), "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_same long, item_words long")
     )
     best = (
-        compared.where(F.col("n_same") >= F.least(F.lit(min_overlap), F.col("item_words")))
+        compared.where(F.col("n_same") >= F.least(F.lit(min_overlap), F.ceil(F.col("item_words") * percent / 100)))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_same", (-F.col("doc_word")).alias("before"), "item_word", "n_words", "item_words")).alias("b"))
     )

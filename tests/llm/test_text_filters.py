@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from effortgrid.llm.decontamination import benchmark_overlaps, without_benchmark_passages
+from effortgrid.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap, without_benchmark_passages
 from effortgrid.llm.licenses import PHRASES, detect_licenses, license_summary, signature_rules
 from effortgrid.llm.line_dedup import without_repeated_lines
 from effortgrid.llm.quality import score_quality, train_quality
@@ -55,6 +58,31 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_passages_with_a_fifth_replaced(spark):
+    sizes = {1: 60, 2: 15, 3: 12, 4: 7, 5: 15}
+    items = {i: _words(n) for i, n in sizes.items()}
+    replaced = {1: range(4, 60, 5), 2: [3], 3: [2, 8], 4: [3], 5: [2, 5, 8, 11]}
+    docs = [(i, " ".join([*_words(50), *("other" if k in replaced[i] else w for k, w in enumerate(words)), *_words(50)])) for i, words in items.items()]
+    bench = [(i, " ".join(words)) for i, words in items.items()]
+    found = benchmark_overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_same) for r in found} == {(1, 1, 48), (2, 2, 14), (3, 3, 10), (4, 4, 6)}
+
+
+def test_longest_overlap_equals_trying_all():
+    for _ in range(200):
+        same = [RNG.random() < 0.8 for _ in range(RNG.randrange(1, 30))]
+        tried = [sum(same[a:b]) for a in range(len(same)) for b in range(a + 1, len(same) + 1) if 100 * sum(same[a:b]) >= 80 * (b - a)]
+        start, end = longest_overlap(np.array(same), 80)
+        assert sum(same[start:end]) == max(tried, default=0) and 100 * sum(same[start:end]) >= 80 * (end - start)
+
+
+@pytest.mark.parametrize("n", range(5, 26))
+def test_masks_meet_every_allowed_replacement(n):
+    masks = MASKS[max(k for k in MASKS if k <= n)]
+    places = [{at + k for k, used in enumerate(m) if used == "1"} for m in masks for at in range(n - len(m) + 1)]
+    assert all(any(p.isdisjoint(gone) for p in places) for gone in combinations(range(n), n // 5))
+
+
 def test_license_phrases_and_signatures(spark):
     rows = [
         (1, "x Under the MIT-License. under the mit license"), (2, "Apache License, Version 2.0; cc-by-nc"), (3, None), (4, ""), (5, "mit license under the"),
