@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import blake2b
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -17,7 +19,7 @@ BLOCKS = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     """An element (``tag``) or a text (``tag`` empty)."""
 
@@ -25,6 +27,10 @@ class Node:
     marks: str = ""  # class, id and role values
     text: str = ""
     children: list[Node] = field(default_factory=list)
+    # Set by measure(): characters of text and those inside links, whether an article is below, and for
+    # blocks the hashes of the blocks around (place) and of place and text (key).
+    size = links = place = key = 0
+    has_article = False
 
     def own_key(self) -> tuple[str, str]:
         return self.tag, self.marks
@@ -74,18 +80,47 @@ def plain(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def all_text(node: Node) -> str:
-    """The whole text below ``node`` as one line."""
-    parts, stack = [], [node]
+def is_article(node: Node) -> bool:
+    return node.tag in ("article", "main") or (bool(node.marks) and not {"article", "main"}.isdisjoint(node.marks.split()))
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=20000)
+def _place(around: int, tag: str, marks: str) -> int:
+    return _hash(f"{around} {tag} {marks}")
+
+
+def measure(root: Node) -> list[tuple[int, Node]]:
+    """Set sizes, places and keys below ``root``; returns its blocks in order, each with the number of blocks around it."""
+    nodes, stack = [], [(root, 0, 0)]
     while stack:
-        n = stack.pop()
-        if not n.tag:
-            parts.append(n.text)
-        elif n.tag not in RAW:
-            if n.tag in BLOCKS or n.tag == "br":
-                parts.append(" ")
-            stack.extend(reversed(n.children))
-    return plain("".join(parts))
+        node, depth, place = stack.pop()
+        nodes.append((depth, node))
+        if node.tag in BLOCKS:
+            place = node.place = _place(place, node.tag, node.marks)
+            depth += 1
+        if node.tag not in RAW:
+            stack.extend((n, depth, place) for n in reversed(node.children))
+    said: dict[int, str] = {}
+    for _, node in reversed(nodes):
+        if not node.tag:
+            text = " ".join(node.text.split())
+            node.size = len(text)
+        elif node.tag in RAW:
+            text = ""
+        else:
+            text = "".join([said.pop(id(n)) for n in node.children])
+            node.size = sum([n.size for n in node.children])
+            node.links = node.size if node.tag == "a" else sum([n.links for n in node.children])
+            node.has_article = any([n.has_article or is_article(n) for n in node.children])
+            if node.tag in BLOCKS:
+                node.key = _hash(f"{node.place} {text}")
+                text = f" {node.key} " if text else ""
+        said[id(node)] = text
+    return [(depth, node) for depth, node in nodes if node.tag in BLOCKS]
 
 
 def matched_children(a: Node, b: Node) -> list[tuple[Node, Node]]:

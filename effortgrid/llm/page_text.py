@@ -1,86 +1,170 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few pages of each host are aligned with
-each other by simple tree matching: nodes that carry the same text on all of
-them belong to the template, slots whose text varies hold content.  The
-template's texts are kept per host by their place in the tree and removed from
-every page of the host.  Elements that name their purpose (nav, footer, forms,
-comment and advert boxes ...) are left out on any page, and an article or main
-element, where there is one, bounds the content; template matching does not cut
-inside it, so text that two articles share is kept.
+Pages of one host share a template.  All different pages of a host are dealt into
+small groups and aligned there by simple tree matching: blocks that carry the same
+text belong to the template, slots whose text varies hold content.  What a set
+share of the host's pages with such a block agrees on is removed from every page.  Near copies of a page count once, so that the text they
+share is not taken for a template.
+
+Tags and names (article, nav, sidebar, comments ...) are hints.  An element named
+as a side part is left out, and an
+article bounds the content.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .html_tree import BLOCKS, RAW, Node, all_text, matched_children, parse, plain
+from ..sources.tables import materialize, run_path
+from .html_tree import BLOCKS, RAW, Node, is_article, matched_children, measure, parse, plain
 
-MODEL_PAGES = 4
-SIDE_TAGS = frozenset("nav footer aside form button select dialog menu head object audio video canvas".split())
-SIDE_ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|side|widget|"
-    r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|"
-    r"comments?|respond|replies|disqus|contentinfo|complementary|pagination|pager|copyright|legal|hidden)(?:$|[\s_-])"
+GROUP_PAGES = 8
+# Percentage of the pages with a block at some place that must agree on its text.
+TEMPLATE_SHARE = 70
+# Two pages that agree on this percentage of their text are near copies.
+COPY_SHARE = 90
+
+SILENT_TAGS = RAW | frozenset("head object audio video canvas select button".split())
+SIDE_TAGS = frozenset("nav footer aside dialog menu".split())
+
+
+def _names(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])")
+
+
+HEADER_NAMES = _names("banner|header|masthead")
+# Parts that are no content inside an article either.
+ADDED_NAMES = _names(r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|signup|login|comments?|respond|replies|disqus|hidden")
+SIDE_NAMES = _names(
+    "nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|side|widget|notice|alert|search|share|sharing|social|related|recommended|"
+    "contentinfo|complementary|pagination|pager|copyright|legal"
 )
 
 
-def _is_side(node: Node, in_article: bool) -> bool:
-    if node.tag in SIDE_TAGS or node.tag in RAW:
+def _is_side(node: Node, page_size: int, in_article: bool, compared: bool) -> bool:
+    """Whether ``node`` is no content by its name; ``compared``: the host's template is known."""
+    if node.tag in SILENT_TAGS:
+        return True
+    if node.tag in SIDE_TAGS or node.tag == "form":
         return True
-    if node.tag == "header":
-        return not in_article
-    return bool(node.marks) and node.tag not in ("html", "body", "article", "main") and SIDE_ROLES.search(node.marks) is not None
+    if node.tag == "header" or HEADER_NAMES.search(node.marks):
+        return not in_article and not compared
+    return node.tag not in ("html", "body") and not is_article(node) and any(names.search(node.marks) for names in (ADDED_NAMES, SIDE_NAMES))
 
 
 def _articles(root: Node) -> list[Node]:
-    """The outermost article elements outside side parts, or else main elements."""
-    for tag, role in (("article", "article"), ("main", "main")):
-        found, stack = [], [root]
-        while stack:
-            node = stack.pop()
-            if node.tag == tag or role in node.marks.split():
-                found.append(node)
-            elif not _is_side(node, False):
-                stack.extend(reversed(node.children))
-        if found:
-            return found
-    return []
-
-
-def template_texts(pages: list[str]) -> list[str]:
-    """Places and texts that are the same on all ``pages`` (two or more different ones)."""
-    trees = [parse(p) for p in dict.fromkeys(pages)]
-    if len(trees) < 2:
+    """The outermost article or main elements."""
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if is_article(node):
+            found.append(node)
+        elif node.has_article:
+            stack.extend(reversed(node.children))
+    return found
+
+
+def outline(page: str) -> list[int]:
+    """Depth, size, place and key of every block of ``page``, one after the other."""
+    return [x for depth, node in measure(parse(page)) for x in (depth, node.size, node.place, node.key)]
+
+
+class Block(Node):
+    """A block of an :func:`outline`; blocks at the same place have the same tag."""
+
+    def __init__(self, size: int, place: int, key: int):
+        super().__init__(str(place))
+        self.size, self.place, self.key = size, place, key
+        self.texts = {(place, key)} if size else set()  # of this block and those below
+
+
+def _tree(blocks: np.ndarray) -> tuple[Block, set[int]]:
+    """The tree of an :func:`outline` and all its places."""
+    around: list[Block] = []
+    places = set()
+    for depth, size, place, key in blocks.reshape(-1, 4).tolist():
+        node = Block(size, place, key)
+        del around[depth:]
+        if around:
+            around[-1].children.append(node)
+        for outer in around:
+            outer.texts |= node.texts
+        around.append(node)
+        places.add(place)
+    return around[0], places
+
+
+def _agreeing(a: Block, b: Block) -> tuple[set[tuple[int, int]], int]:
+    """Places and keys of the aligned blocks with the same text, and the size of that text."""
+    same, size, stack = set(), 0, [(a, b)]
+    while stack:
+        x, y = stack.pop()
+        if x.key == y.key:
+            size += x.size
+            same |= x.texts
+        elif not x.texts.isdisjoint(y.texts):
+            stack.extend(matched_children(x, y))
+    return same, size
+
+
+def count_agreeing(outlines: list[np.ndarray]) -> list[tuple[int, int | None, int]]:
+    """(place, key, pages): pages that agree with another one on a block, and with no key those that have the place."""
+    pages: list[tuple[Block, set[int], set[tuple[int, int]]]] = []
+    for tree, places in map(_tree, outlines):
+        found = [_agreeing(tree, other) for other, *_ in pages]
+        if any(100 * size >= COPY_SHARE * max(tree.size, other.size) for (_, size), (other, *_) in zip(found, pages, strict=True)):
+            continue
+        for (same, _), (*_, known) in zip(found, pages, strict=True):
+            known |= same
+        pages.append((tree, places, set().union(*(same for same, _ in found))))
+    if len(pages) < 2:
         return []
-    found: list[set[str]] = []
-    for other in trees[1:]:
-        same, stack = set(), [(trees[0], other, "")]
-        while stack:
-            a, b, place = stack.pop()
-            # Words inside a paragraph are not a slot of their own, so only blocks are compared.
-            for x, y in matched_children(a, b):
-                if x.tag not in BLOCKS:
-                    continue
-                here = f"{place}/{x.tag}.{x.marks}"
-                text = all_text(x)
-                if text and text == all_text(y):
-                    same.add(f"{here} {text}")
-                else:
-                    stack.append((x, y, here))
-        found.append(same)
-    return sorted(set.intersection(*found))
-
-
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
-    """Content blocks of ``page`` in order, joined by an empty line."""
+    counts: dict[tuple[int, int | None], int] = {}
+    for _, places, same in pages:
+        for at in same | {(place, None) for place in places}:
+            counts[at] = counts.get(at, 0) + 1
+    return [(place, key, n) for (place, key), n in counts.items()]
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The template of every host of ``pages`` (host, html) with two or more different pages: host and the keys of its blocks."""
+
+    def read(batches):
+        for batch in batches:
+            blocks = [outline(page) for page in batch["html"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array([b[3] for b in blocks], pa.int64()), pa.array(blocks, pa.list_(pa.int64()))], names=["host", "page", "blocks"])
+
+    spark = pages.sparkSession
+    read_pages = pages.where("html != ''").select("host", "html").mapInArrow(read, "host string, page long, blocks array<long>")
+    outlines = materialize(read_pages.groupBy("host", "page").agg(F.first("blocks").alias("blocks")), run_path(spark, "page_outlines"))
+    sizes = outlines.groupBy("host").agg(F.count("*").alias("n")).where("n > 1").select("host", F.ceil(F.col("n") / GROUP_PAGES).alias("n_groups"))
+    dealt = outlines.join(sizes, "host").withColumn("part", F.concat_ws(" ", F.pmod(F.xxhash64("page"), "n_groups"), "host"))
+
+    def align(group: pd.DataFrame) -> pd.DataFrame:
+        rows = count_agreeing(group.sort_values("page").blocks.tolist())
+        return pd.DataFrame({"host": group.host.iloc[0], "place": pd.array([r[0] for r in rows], "Int64"), "key": pd.array([r[1] for r in rows], "Int64"), "n": pd.array([r[2] for r in rows], "Int64")})
+
+    # One column names host and group, so that a large host's groups are dealt to many tasks.
+    counts = dealt.groupBy("part").applyInPandas(align, "host string, place long, key long, n long").groupBy("host", "place", "key").agg(F.sum("n").alias("n"))
+    # The row without a key has the pages with the place.
+    per_place = counts.groupBy("host", "place").agg(F.max(F.when(F.col("key").isNull(), F.col("n"))).alias("n_pages"), F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "n"))).alias("found"))
+    common = F.transform(F.filter("found", lambda x: x["n"] * 100 >= F.col("n_pages") * TEMPLATE_SHARE), lambda x: x["key"])
+    return per_place.select("host", common.alias("keys")).groupBy("host").agg(F.flatten(F.collect_list("keys")).alias("template"))
+
+
+def main_text(page: str, template: frozenset[int] | None = None) -> str:
+    """Content blocks of ``page`` in order, joined by an empty line; articles bound the content."""
     root = parse(page)
+    measure(root)
     articles = _articles(root)
+    compared = template is not None
+    bounded = bool(articles)
     blocks: list[str] = []
     words: list[str] = []
 
@@ -90,63 +174,53 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
         words.clear()
 
     # Closing a block ends it too, hence the None markers.
-    stack: list[tuple[Node | None, str]] = [(n, "") for n in reversed(articles or [root])]
+    stack: list[tuple[Node | None, bool]] = [(n, False) for n in reversed(articles if bounded else [root])]
     while stack:
-        node, place = stack.pop()
+        node, in_article = stack.pop()
         if node is None:
             end_block()
             continue
         if not node.tag:
             words.append(node.text)
             continue
-        here = f"{place}/{node.tag}.{node.marks}" if node is not root else ""
-        if node not in articles and _is_side(node, bool(articles)):
-            if node.tag in BLOCKS:
+        is_block = node.tag in BLOCKS
+        if _is_side(node, root.size, in_article, compared) or (compared and not bounded and node.key in template and node.tag not in ("html", "body")):
+            if is_block:
                 end_block()
             continue
-        if not articles and template and node.tag in BLOCKS and node is not root and f"{here} {all_text(node)}" in template:
-            continue
         if node.tag == "br":
             words.append(" ")
-        if node.tag in BLOCKS:
+        if is_block:
             end_block()
-            stack.append((None, ""))
-        stack.extend((n, here) for n in reversed(node.children))
+            stack.append((None, False))
+        in_article = in_article or is_article(node)
+        stack.extend((n, in_article) for n in reversed(node.children))
     end_block()
     return "\n\n".join(blocks)
 
 
-def extract_main_text(pages: DataFrame, model_pages: int = MODEL_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space and blocks are joined by an empty line.
-    ``model_pages`` pages of each host, chosen by a hash, give its template; a host with a
-    single page has none.  NULL or empty pages, and pages without content, give an empty
-    text.  Rows without a URL form a host of their own.  Returns page_id, url, text and n_chars.
+    All different pages of a host give its template; a host with a single page has none.
+    NULL or empty pages, and pages without content, give an empty text.  Rows without a
+    URL form a host of their own.  Returns page_id, url, text and n_chars.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    order = Window.partitionBy("host").orderBy("place", "page_id")
-    models = rows.select("host", "page_id", F.xxhash64("page_id").alias("place")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= model_pages)
-    # One page id may stand on several rows; the template needs different pages only.
-    models = rows.join(models.select("host", "page_id"), ["host", "page_id"], "left_semi").groupBy("host", "page_id").agg(F.min("html").alias("html"))
-
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group.host.iloc[0]], "template": [template_texts(group.sort_values("page_id").html.tolist())]})
-
-    templates = models.groupBy("host").applyInPandas(induce, "host string, template array<string>")
 
     def extract(batches):
-        known: dict[str, frozenset[str]] = {}
+        known: dict[str, frozenset[int] | None] = {}
         for batch in batches:
             texts = []
             for page, name, template in zip(batch["html"], batch["host"], batch["template"], strict=True):
                 if (key := name.as_py()) not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[key] = frozenset(template.as_py() or ())
+                    known[key] = frozenset(template.as_py()) if template.is_valid else None
                 texts.append(main_text(page.as_py(), known[key]))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    found = rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "template")
+    found = rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "host", "template")
     return found.mapInArrow(extract, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))

@@ -57,6 +57,21 @@ def test_page_text(spark):
     assert main_text("no markup at all") == "no markup at all"
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    return {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_template_of_copies_and_two_layouts(spark):
+    body = "<p>" + "A body that near copies share. " * 20 + "</p>"
+    near = [f"<div class=menu-a>Home</div>{body}<p>{k}</p>" for k in range(30)]
+    one = [f"<div class=top>Start here</div><div><p>{'first %d ' % k * 5}</p></div>" for k in range(20)]
+    two = [f"<section class=bar>Go there</section><section><p>{'second %d ' % k * 5}</p></section>" for k in range(20)]
+    texts = _page_texts(spark, near + one + two)
+    assert all("near copies share" in texts[k] for k in range(30))
+    assert [texts[k] for k in range(30, 70)] == [" ".join([f"{name} {k}"] * 5) for name in ("first", "second") for k in range(20)]
+
+
 def test_roles_of_made_up_chats():
     chat = "User: hi there?\n\nAssistant: hello.\nHow can I help?\n\nI need a box?\n\nAssistant: here it is."
     assert [r for r, _ in recover_turns(chat)] == ["user", "assistant", "user", "assistant"]
