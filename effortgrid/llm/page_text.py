@@ -3,12 +3,13 @@
 Pages of one host share a template.  All different pages of a host are dealt into
 small groups and aligned there by simple tree matching: blocks that carry the same
 text belong to the template, slots whose text varies hold content.  What a set
-share of the host's pages with such a block agrees on is removed from every page.  Near copies of a page count once, so that the text they
+share of the host's pages with such a block agrees on is removed from every page,
+inside articles too.  Near copies of a page count once, so that the text they
 share is not taken for a template.
 
 Tags and names (article, nav, sidebar, comments ...) are hints.  An element named
 as a side part is left out, and an
-article bounds the content.
+article bounds the content only where a host has no other page to compare with.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ GROUP_PAGES = 8
 TEMPLATE_SHARE = 70
 # Two pages that agree on this percentage of their text are near copies.
 COPY_SHARE = 90
+# A part with less than one in so many characters of the page is small.
+SMALL_PART = 3
 
 SILENT_TAGS = RAW | frozenset("head object audio video canvas select button".split())
 SIDE_TAGS = frozenset("nav footer aside dialog menu".split())
@@ -159,12 +162,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: frozenset[int] | None = None) -> str:
-    """Content blocks of ``page`` in order, joined by an empty line; articles bound the content."""
+    """Content blocks of ``page`` in order, joined by an empty line; without a ``template`` articles bound the content."""
     root = parse(page)
     measure(root)
     articles = _articles(root)
     compared = template is not None
-    bounded = bool(articles)
+    bounded = not compared and SMALL_PART * sum(n.size for n in articles) >= root.size
     blocks: list[str] = []
     words: list[str] = []
 
@@ -174,7 +177,7 @@ def main_text(page: str, template: frozenset[int] | None = None) -> str:
         words.clear()
 
     # Closing a block ends it too, hence the None markers.
-    stack: list[tuple[Node | None, bool]] = [(n, False) for n in reversed(articles if bounded else [root])]
+    stack: list[tuple[Node | None, bool]] = [(n, False) for n in reversed(articles if bounded and articles else [root])]
     while stack:
         node, in_article = stack.pop()
         if node is None:
@@ -184,7 +187,7 @@ def main_text(page: str, template: frozenset[int] | None = None) -> str:
             words.append(node.text)
             continue
         is_block = node.tag in BLOCKS
-        if _is_side(node, root.size, in_article, compared) or (compared and not bounded and node.key in template and node.tag not in ("html", "body")):
+        if _is_side(node, root.size, in_article, compared) or (compared and node.key in template and node.tag not in ("html", "body")):
             if is_block:
                 end_block()
             continue

@@ -62,6 +62,14 @@ def _page_texts(spark, pages):
     return {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
 
 
+def test_template_counts_inside_and_around_articles(spark):
+    page = "<div><h1>Title {0}</h1></div><article><p>Sign up for our letter</p><p>Story of {0} and {0}</p></article><div>Made by us</div>"
+    texts = _page_texts(spark, [page.format(n) for n in ("Ann", "Bob", "Cid")])
+    assert texts[0] == "Title Ann\n\nStory of Ann and Ann"
+    cards = "<article><a href=x>More</a></article>"
+    assert "long main text" in main_text(f"<div><p>{'The long main text. ' * 9}</p></div>{cards}{cards}")
+
+
 def test_template_of_copies_and_two_layouts(spark):
     body = "<p>" + "A body that near copies share. " * 20 + "</p>"
     near = [f"<div class=menu-a>Home</div>{body}<p>{k}</p>" for k in range(30)]
