@@ -8,7 +8,7 @@ inside articles too.  Near copies of a page count once, so that the text they
 share is not taken for a template.
 
 Tags and names (article, nav, sidebar, comments ...) are hints.  An element named
-as a side part is left out, and an
+as a side part stays if it holds an article or too much of the page's text, and an
 article bounds the content only where a host has no other page to compare with.
 """
 
@@ -35,6 +35,7 @@ SMALL_PART = 3
 
 SILENT_TAGS = RAW | frozenset("head object audio video canvas select button".split())
 SIDE_TAGS = frozenset("nav footer aside dialog menu".split())
+KEPT_TAGS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 
 
 def _names(words: str) -> re.Pattern:
@@ -51,14 +52,21 @@ SIDE_NAMES = _names(
 
 
 def _is_side(node: Node, page_size: int, in_article: bool, compared: bool) -> bool:
-    """Whether ``node`` is no content by its name; ``compared``: the host's template is known."""
+    """Whether ``node`` is no content by its name, its size and its links; ``compared``: the host's template is known."""
     if node.tag in SILENT_TAGS:
         return True
-    if node.tag in SIDE_TAGS or node.tag == "form":
+    if node.tag in KEPT_TAGS or node.has_article or is_article(node):
+        return False
+    if node.tag in SIDE_TAGS:
         return True
+    linked = 2 * node.links > node.size
+    small = SMALL_PART * node.size < page_size
+    if node.tag == "form" or ADDED_NAMES.search(node.marks):
+        return small
     if node.tag == "header" or HEADER_NAMES.search(node.marks):
-        return not in_article and not compared
-    return node.tag not in ("html", "body") and not is_article(node) and any(names.search(node.marks) for names in (ADDED_NAMES, SIDE_NAMES))
+        # Of a known template only what varies is left, such as a title.
+        return small and not in_article and not compared
+    return bool(node.marks) and SIDE_NAMES.search(node.marks) is not None and (linked or (small and not in_article))
 
 
 def _articles(root: Node) -> list[Node]:

@@ -70,6 +70,14 @@ def test_template_counts_inside_and_around_articles(spark):
     assert "long main text" in main_text(f"<div><p>{'The long main text. ' * 9}</p></div>{cards}{cards}")
 
 
+def test_named_elements_with_content_stay():
+    story = "<article><div class='post-header'><b>Title</b></div><p>" + "Some words. " * 9 + "</p><h2 id='related-work'>Related work</h2><p>End</article>"
+    for around in ("<form>{}</form>", "<div class='content no-sidebar'>{}</div>"):
+        text = main_text("<div class='sidebar'>Side</div>" + around.format(story))
+        assert text.startswith("Title\n\nSome words.") and text.endswith("Related work\n\nEnd")
+        assert main_text(around.format("<p>Only text")) == "Only text"
+
+
 def test_template_of_copies_and_two_layouts(spark):
     body = "<p>" + "A body that near copies share. " * 20 + "</p>"
     near = [f"<div class=menu-a>Home</div>{body}<p>{k}</p>" for k in range(30)]
