@@ -23,7 +23,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# label, keyword that a text must contain, name as a regular expression over words, SPDX identifier as words.
+# label, keyword that every match with the spaces around it contains, name as a regular expression over words, SPDX identifier as words.
 LICENSES = [
     ("0bsd", "bsd", r"(?:bsd zero clause|zero clause bsd) license", r"0bsd"),
     ("afl-3", "academic free", r"academic free license(?: (?:v|version))? 3(?: 0)?", r"afl 3 0"),
@@ -34,7 +34,7 @@ LICENSES = [
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd license|bsd (?:2|two) clause(?: license)?", r"bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3 clause|three clause) bsd license|bsd (?:3|three) clause(?: license)?", r"bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd license|bsd (?:4|four) clause(?: license)?", r"bsd 4 clause"),
-    ("bsd", "bsd license", r"bsd(?: style)? license", r"bsd"),
+    ("bsd", "bsd", r"bsd(?: style)? license", r"bsd"),
     ("bsl-1", "boost", r"boost software license(?: version)?(?: 1)?(?: 0)?", r"bsl 1 0"),
     ("busl-1.1", "business source", r"business source license(?: (?:v|version))?(?: 1 1)?", r"busl 1 1"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0 1 0"),
@@ -74,7 +74,7 @@ LICENSES = [
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public license", r"lgpl"),
     ("lgpl-2", "library general", r"(?:gnu )?library general public license(?: version)?(?: 2)?(?: 0)?", r"lgpl 2 0(?: only| or later)?"),
     ("lppl-1.3", "latex project", r"latex project public license(?: version)?(?: 1 3c?)?", r"lppl 1 3c?"),
-    ("mit", "mit license", r"mit(?: x11| style)? license", r"mit"),
+    ("mit", " mit ", r"mit(?: x11| style)? license", r"mit"),
     ("mit-0", "no attribution", r"mit no attribution(?: license)?", r"mit 0"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: (?:v|version))? 1 1", r"mpl 1 1"),
     ("mpl-2", "mozilla", r"mozilla public license(?: (?:v|version))?(?: 2)?(?: 0)?", r"mpl 2 0"),
@@ -103,7 +103,7 @@ LICENSES = [
 ]
 
 # Every match of a rule holds one of these, so most texts are done after a few substring tests.
-ANCHORS = ("licen", "gpl", "creative commons", "cc by", "cc0", "public domain", "all rights", "bsd", "notice and disclaimer", "cecill", "mulan")
+ANCHORS = ("licen", "gpl", "creative commons", "cc by", "cc0", "public domain", "all rights", "bsd", "notice and disclaimer", "cecill", "mulan", "no attribution")
 
 # Wordings around a license's name or identifier: priority, confidence, keyword (the license's own when None), pattern.
 WORDINGS = [

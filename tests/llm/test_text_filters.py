@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+import re
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from effortgrid.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap, without_benchmark_passages
-from effortgrid.llm.licenses import PHRASES, detect_licenses, license_summary, signature_rules
+from effortgrid.llm.licenses import ANCHORS, PHRASES, detect_licenses, license_summary, signature_rules
 from effortgrid.llm.line_dedup import without_repeated_lines
 from effortgrid.llm.quality import score_quality, train_quality
 from effortgrid.llm.term_automaton import TermAutomaton
@@ -99,6 +100,40 @@ def test_license_phrases_and_signatures(spark):
     assert [(p.start, p.end) for p in places] == [(0, 10)]
 
 
+def _alternatives(pattern):
+    """Texts that ``pattern`` matches: every branch, with and without each optional part; one character per class."""
+
+    def texts(items):
+        return ["".join(x) for x in product(*(one(str(kind), value) for kind, value in items))]
+
+    def one(kind, value):
+        if kind == "LITERAL":
+            return [chr(value)]
+        if kind == "IN":
+            return [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+        if kind == "BRANCH":
+            return [x for branch in value[1] for x in texts(branch)]
+        if kind == "SUBPATTERN":
+            return texts(value[-1])
+        if kind == "MAX_REPEAT":
+            return ([""] if value[0] == 0 else []) + texts(value[2])
+        assert kind in ("ASSERT", "ASSERT_NOT"), kind
+        return [""]
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_license_match_passes_its_keywords():
+    for label, _, _, keyword, pattern in signature_rules():
+        for text in _alternatives(pattern):
+            assert keyword in f" {text} " and any(a in f" {text} " for a in ANCHORS), (label, text)
+
+
+def test_style_licenses(spark):
+    rows = [(1, "BSD-style license"), (2, "an MIT-style license"), (3, "MIT/X11 License"), (4, "MIT No Attribution"), (5, "mit dem BSD")]
+    assert {r.doc_id: r.labels for r in license_summary(spark.createDataFrame(rows, DOCS)).collect()} == {1: "bsd", 2: "mit", 3: "mit", 4: "mit-0", 5: ""}
+
+
 def test_terms_with_one_edit():
     found = TermAutomaton(["idiot", "scum"], ["vequ"]).find(["an idiot idot idiott xdiot idoit scum scu vequtra", "", "x" * 30])
     assert [(h.start, h.end - h.start, h.exact) for h in found if h.text == 0] == [(3, 5, True), (9, 4, False), (14, 6, False), (21, 5, False), (33, 4, True), (42, 4, True)]
