@@ -98,17 +98,19 @@ def _viterbi(evidence: list[np.ndarray]) -> list[int]:
 
 
 def recover_turns(transcript: str) -> list[tuple[str, str]]:
-    """(role, text) of the turns of ``transcript``, speaker markers removed."""
-    lines, blank = [], False
+    """(role, text) of the turns of ``transcript``, speaker markers removed and empty lines inside a turn kept."""
+    lines, blank = [], 0  # blank: empty lines before a line
     for line in transcript.splitlines():
         if line.strip():
             lines.append((*_marker(line), line, blank))
-        blank = not line.strip()
+            blank = 0
+        else:
+            blank += 1
     if not lines:
         return []
 
     def decode(names: dict[str, str]) -> list[int]:
-        return _viterbi([_evidence(names.get(m, m), rest.rstrip().endswith("?"), len(rest) > LONG_LINE, gap) for m, rest, _, gap in lines])
+        return _viterbi([_evidence(names.get(m, m), rest.rstrip().endswith("?"), len(rest) > LONG_LINE, gap > 0) for m, rest, _, gap in lines])
 
     path = decode({})
     votes: dict[str, list[int]] = {}
@@ -119,11 +121,11 @@ def recover_turns(transcript: str) -> list[tuple[str, str]]:
         # A name that opens several turns is one speaker: take its most frequent role as a marker.
         path = decode({name: ROLES[int(np.argmax(v))] for name, v in votes.items() if sum(v) > 1})
     turns: list[tuple[str, list[str]]] = []
-    for (_, rest, whole, _), state in zip(lines, path, strict=True):
+    for (_, rest, whole, gap), state in zip(lines, path, strict=True):
         if state < 3 or not turns:
             turns.append((ROLES[state % 3], [rest] if rest.strip() else []))
         else:
-            turns[-1][1].append(whole)
+            turns[-1][1].extend([""] * gap + [whole])
     return [(role, "\n".join(text).strip()) for role, text in turns]
 
 

@@ -92,4 +92,7 @@ def test_roles_of_made_up_chats():
     chat = "User: hi there?\n\nAssistant: hello.\nHow can I help?\n\nI need a box?\n\nAssistant: here it is."
     assert [r for r, _ in recover_turns(chat)] == ["user", "assistant", "user", "assistant"]
     assert recover_turns("Mia: hi\n\nBot: yes\n\nMia: thanks\n\nBot: bye")[0] == ("user", "hi")
+    # A made-up answer of two paragraphs and code.
+    answer = "Use a loop.\n\nfor x in y:\n    a(x)\n\n\n    b(x)"
+    assert recover_turns(f"User: how?\n\nAssistant: {answer}\n\nUser: thanks") == [("user", "how?"), ("assistant", answer), ("user", "thanks")]
     assert recover_turns(" \n") == [] and render([("user", "x")]) == "<|im_start|>user\nx<|im_end|>\n"
