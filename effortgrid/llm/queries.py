@@ -15,6 +15,8 @@ from .near_duplicates import near_duplicate_components
 from .page_text import extract_main_text
 from .quality import score_quality, train_quality
 from .toxicity import score_toxicity, train_toxicity
+from .web_archive import page_number, read_records, write_pages
+from .whitening import whiten
 
 # Target share of tokens by form, then language, then source (sources alike).
 MIX = {
@@ -75,3 +77,22 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("form", document_form())
     counted = materialize(docs.select("doc_id", *MIX, word_count().alias("n_tokens")), run_path(spark, "document_sizes"))
     return mix_to_weights(counted, MIX, tokens=F.col("n_tokens")).select("doc_id", *MIX, "n_tokens", "n_copies")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from a web archive: length and checksum of its content, and which page it repeats."""
+    archive = run_path(spark, "web_archive")
+    write_pages(read_table(spark, data_dir, "pages"), archive)
+    revisit = F.col("type") == "revisit"
+    return read_records(spark, archive).select(
+        page_number("record_id").alias("page_id"),
+        F.when(revisit, F.col("http_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page_number("refers_to").alias("refers_to"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, each scaled to variance 1."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
