@@ -80,8 +80,17 @@ def plain(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+_COMMENTS = re.compile(r"(?:^|\s)(?:(?:reader|user|post|article|page)[_-])?(?:comments?|replies|disqus|respond)(?:$|[\s_-](?!open|closed|on|off|enabled))")
+
+
+def is_comment(node: Node) -> bool:
+    """Whether ``node`` is named as readers' comments, or one of them."""
+    return bool(node.marks) and _COMMENTS.search(node.marks) is not None
+
+
 def is_article(node: Node) -> bool:
-    return node.tag in ("article", "main") or (bool(node.marks) and not {"article", "main"}.isdisjoint(node.marks.split()))
+    named = node.tag in ("article", "main") or (bool(node.marks) and not {"article", "main"}.isdisjoint(node.marks.split()))
+    return named and (node.tag == "main" or not is_comment(node))
 
 
 def _hash(text: str) -> int:

@@ -10,6 +10,7 @@ share is not taken for a template.
 Tags and names (article, nav, sidebar, comments ...) are hints.  An element named
 as a side part stays if it holds an article or too much of the page's text, and an
 article bounds the content only where a host has no other page to compare with.
+Readers' comments go whatever their size, unless the article or a main heading is inside.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, run_path
-from .html_tree import BLOCKS, RAW, Node, is_article, matched_children, measure, parse, plain
+from .html_tree import BLOCKS, RAW, Node, is_article, is_comment, matched_children, measure, parse, plain
 
 GROUP_PAGES = 8
 # Percentage of the pages with a block at some place that must agree on its text.
@@ -32,6 +33,8 @@ TEMPLATE_SHARE = 70
 COPY_SHARE = 90
 # A part with less than one in so many characters of the page is small.
 SMALL_PART = 3
+# So many pages must agree on a text inside an article before it counts as template: two may quote the same words.
+ARTICLE_PAGES = 3
 
 SILENT_TAGS = RAW | frozenset("head object audio video canvas select button".split())
 SIDE_TAGS = frozenset("nav footer aside dialog menu".split())
@@ -44,17 +47,23 @@ def _names(words: str) -> re.Pattern:
 
 HEADER_NAMES = _names("banner|header|masthead")
 # Parts that are no content inside an article either.
-ADDED_NAMES = _names(r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|signup|login|comments?|respond|replies|disqus|hidden")
+ADDED_NAMES = _names(r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|signup|login|hidden")
 SIDE_NAMES = _names(
     "nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|side|widget|notice|alert|search|share|sharing|social|related|recommended|"
     "contentinfo|complementary|pagination|pager|copyright|legal"
 )
 
 
+def _has_heading(node: Node) -> bool:
+    return node.tag == "h1" or any(_has_heading(n) for n in node.children)
+
+
 def _is_side(node: Node, page_size: int, in_article: bool, compared: bool) -> bool:
     """Whether ``node`` is no content by its name, its size and its links; ``compared``: the host's template is known."""
     if node.tag in SILENT_TAGS:
         return True
+    if node.tag not in ("html", "body", "main") and not node.has_article and is_comment(node) and not _has_heading(node):
+        return True
     if node.tag in KEPT_TAGS or node.has_article or is_article(node):
         return False
     if node.tag in SIDE_TAGS:
@@ -144,7 +153,10 @@ def count_agreeing(outlines: list[np.ndarray]) -> list[tuple[int, int | None, in
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of every host of ``pages`` (host, html) with two or more different pages: host and the keys of its blocks."""
+    """The template of every host of ``pages`` (host, html) with two or more different pages.
+
+    Returns host, the keys of its blocks (``template``) and those that fewer than ``ARTICLE_PAGES`` pages agree on (``unsure``).
+    """
 
     def read(batches):
         for batch in batches:
@@ -165,12 +177,16 @@ def host_templates(pages: DataFrame) -> DataFrame:
     counts = dealt.groupBy("part").applyInPandas(align, "host string, place long, key long, n long").groupBy("host", "place", "key").agg(F.sum("n").alias("n"))
     # The row without a key has the pages with the place.
     per_place = counts.groupBy("host", "place").agg(F.max(F.when(F.col("key").isNull(), F.col("n"))).alias("n_pages"), F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "n"))).alias("found"))
-    common = F.transform(F.filter("found", lambda x: x["n"] * 100 >= F.col("n_pages") * TEMPLATE_SHARE), lambda x: x["key"])
-    return per_place.select("host", common.alias("keys")).groupBy("host").agg(F.flatten(F.collect_list("keys")).alias("template"))
+    common = F.filter("found", lambda x: x["n"] * 100 >= F.col("n_pages") * TEMPLATE_SHARE)
+    keys = per_place.select("host", common.alias("common")).groupBy("host").agg(F.flatten(F.collect_list("common")).alias("common"))
+    return keys.select("host", F.col("common.key").alias("template"), F.filter("common", lambda x: x["n"] < ARTICLE_PAGES)["key"].alias("unsure"))
+
 
+def main_text(page: str, template: frozenset[int] | None = None, unsure: frozenset[int] = frozenset()) -> str:
+    """Content blocks of ``page`` in order, joined by an empty line; without a ``template`` articles bound the content.
 
-def main_text(page: str, template: frozenset[int] | None = None) -> str:
-    """Content blocks of ``page`` in order, joined by an empty line; without a ``template`` articles bound the content."""
+    Blocks of the template that are ``unsure`` stay inside articles.
+    """
     root = parse(page)
     measure(root)
     articles = _articles(root)
@@ -195,7 +211,8 @@ def main_text(page: str, template: frozenset[int] | None = None) -> str:
             words.append(node.text)
             continue
         is_block = node.tag in BLOCKS
-        if _is_side(node, root.size, in_article, compared) or (compared and node.key in template and node.tag not in ("html", "body")):
+        repeated = compared and node.key in template and node.tag not in ("html", "body") and not ((in_article or is_article(node)) and node.key in unsure)
+        if repeated or _is_side(node, root.size, in_article, compared):
             if is_block:
                 end_block()
             continue
@@ -222,16 +239,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def extract(batches):
-        known: dict[str, frozenset[int] | None] = {}
+        known: dict[str, tuple[frozenset[int], ...]] = {}
         for batch in batches:
             texts = []
-            for page, name, template in zip(batch["html"], batch["host"], batch["template"], strict=True):
+            for page, name, template, unsure in zip(batch["html"], batch["host"], batch["template"], batch["unsure"], strict=True):
                 if (key := name.as_py()) not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[key] = frozenset(template.as_py()) if template.is_valid else None
-                texts.append(main_text(page.as_py(), known[key]))
+                    known[key] = (frozenset(template.as_py()), frozenset(unsure.as_py())) if template.is_valid else ()
+                texts.append(main_text(page.as_py(), *known[key]))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    found = rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "host", "template")
+    # Stored, so that Spark knows how small the templates are and leaves the pages where they lie.
+    templates = materialize(host_templates(rows), run_path(pages.sparkSession, "host_templates"))
+    found = rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "template", "unsure")
     return found.mapInArrow(extract, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))

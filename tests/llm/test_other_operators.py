@@ -96,3 +96,14 @@ def test_roles_of_made_up_chats():
     answer = "Use a loop.\n\nfor x in y:\n    a(x)\n\n\n    b(x)"
     assert recover_turns(f"User: how?\n\nAssistant: {answer}\n\nUser: thanks") == [("user", "how?"), ("assistant", answer), ("user", "thanks")]
     assert recover_turns(" \n") == [] and render([("user", "x")]) == "<|im_start|>user\nx<|im_end|>\n"
+
+
+def test_comments_go_and_quotes_stay(spark):
+    # Made-up pages: more comments than article, and a sentence that two articles of a small host quote.
+    comments = "".join(f"<article class='comment'><p>Reader {k} says something rather long about it.</p></article>" for k in range(30))
+    page = "<nav>Menu</nav><article><h1>{0}</h1><p>Story of {0}.</p><p>As the poet said.</p>{1}</article>{2}"
+    inside = page.format("Ann", f"<div id='comments'>{comments}</div>", "")
+    beside = page.format("Bob", "", f"<section class='post-comments'>{comments}</section>")
+    texts = _page_texts(spark, [inside, beside])
+    assert texts == {0: "Ann\n\nStory of Ann.\n\nAs the poet said.", 1: "Bob\n\nStory of Bob.\n\nAs the poet said."}
+    assert main_text("<body class='comments-open'><div class='comments'><h1>Title</h1><p>Text</p></div></body>") == "Title\n\nText"
