@@ -1,9 +1,9 @@
 """Report-file jobs over an input folder: listing, loading, validation, quarantine, reloads and export.
 
-Loads write to tables under the shared folder: a staging table of accepted
-lines, a quarantine table of rejected ones and the observed-effort table the
-panel jobs read.  Reloads replace each file's rows instead of appending them
-again.
+``ingest_report_files`` appends every load as it comes.  The other jobs share the
+lasting tables of :mod:`effortgrid.plans.report_store`, where the rows of a file
+that is delivered again replace its earlier ones: staged and rejected lines,
+observed effort and the panels built from it.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.dates import decimal_date
 from ..operators import activity as A
 from ..sources import reports as R
-from ..sources.schemas import STAGED_REPORT
 from ..sources.tables import materialize, publish, read_table, run_path, store_path
 from .activity_jobs import activity, areas, windows
+from .report_store import ReportStore
 
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
 
@@ -66,55 +65,38 @@ def quarantine_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rejected, store_path(spark, data_dir, "report_quarantine"))
 
 
-def to_observed(staged: DataFrame, windows_df: DataFrame) -> DataFrame:
-    """Staged report rows as observed-effort rows, one per window holding the cell centre."""
-    rows = staged.select(
-        "cell_ll_lat", "cell_ll_lon", decimal_date("obs_date").alias("dec_date"), "geartype", "fishing_hours"
-    )
-    labels = A.cells_in_windows(rows, windows_df)
-    return rows.join(labels, ["cell_ll_lat", "cell_ll_lon"]).select(*EFFORT_COLUMNS)
-
-
-def report_to_effort_observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the loaded report rows into observed-effort rows, appended to the observed-effort table."""
-    staged = R.accepted_rows(report_files(spark, data_dir))
-    return append_table(to_observed(staged, windows(spark, data_dir)), store_path(spark, data_dir, "effort_observed"))
-
-
-def _current_version(spark: SparkSession, root: str) -> str | None:
-    pointer = os.path.join(root, "_current")
-    try:
-        row = spark.read.schema("version string").parquet(pointer).first()
-    except Exception:
-        return None
-    return row["version"] if row else None
+def report_store(spark: SparkSession, data_dir: str) -> ReportStore:
+    return ReportStore(spark, store_path(spark, data_dir, "reports"))
 
 
 def reload_reports(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
-    """Upsert staged rows by source path into the versioned staging table at ``root``.
+    """Bring the staging table at ``root`` up to date with ``files`` and return it.
 
-    Rows of every path listed now replace that path's earlier rows; paths no
-    longer listed keep their last rows.  Each reload writes a complete new
-    version and then moves the one-row ``_current`` pointer to it, so readers
-    never see a half-written table and a failed reload leaves the previous
-    version in place.
+    Rows of every path listed now replace that path's earlier rows; paths no longer listed keep their last rows.
     """
-    fresh = R.accepted_rows(files)
-    listed = R.list_reports(files).select(F.col("path").alias("source_path")).distinct()
-    current = _current_version(spark, root)
-    if current is None:
-        merged = fresh
-    else:
-        old = spark.read.schema(STAGED_REPORT).parquet(os.path.join(root, current))
-        merged = old.join(listed, "source_path", "left_anti").unionByName(fresh)
-    version = f"version={uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(os.path.join(root, version))
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(os.path.join(root, "_current"))
-    return spark.read.schema(STAGED_REPORT).parquet(os.path.join(root, version))
+    store = ReportStore(spark, root)
+    store.load_lines(files)
+    return store.staged.rows.read()
 
 
 def reload_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reload_reports(spark, report_files(spark, data_dir), store_path(spark, data_dir, "report_staging"))
+    return reload_reports(spark, report_files(spark, data_dir), store_path(spark, data_dir, "reports"))
+
+
+def report_to_effort_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the report files to the lasting observed-effort table, from which the report panels are built; returns their rows."""
+    store, files = report_store(spark, data_dir), report_files(spark, data_dir)
+    store.load_lines(files)
+    store.load_effort(windows(spark, data_dir))
+    listed = R.list_reports(files).select(F.col("path").alias("source_path"))
+    return store.effort.rows.read().join(listed, "source_path", "left_semi").select(*EFFORT_COLUMNS)
+
+
+def report_files_to_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towed and static panels of all report files loaded so far; only slices that new files touch are built again."""
+    store = report_store(spark, data_dir)
+    store.load(report_files(spark, data_dir), windows(spark, data_dir))
+    return store.panels.read()
 
 
 def export_report_csv(

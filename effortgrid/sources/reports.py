@@ -114,11 +114,10 @@ def file_status(files: DataFrame) -> DataFrame:
         _fields(F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), "\r$", "")), lambda f: _unquote(f)
     )
     meta = files.select("path", is_report_name().alias("csv"), hdr.alias("hdr"))
-    n = files.sparkSession.sparkContext.defaultParallelism
     counts = (
         _all_lines(files)
         .where((F.col("line_number") > 1) & (F.col("raw_line") != ""))
-        .repartition(n, "path", "line_number")
+        .repartition("path", "line_number")
         .groupBy("path")
         .agg(F.count("*").alias("n_data_lines"))
     )
@@ -135,17 +134,16 @@ def file_status(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse data lines against their header; adds typed columns and ``reason`` (NULL when accepted).
 
-    Lines are spread over ``partitions`` tasks (default: the cluster's cores)
-    by a hash of file and line number, so one large file is parsed in parallel.
+    Lines are spread over the tasks by a hash of file and line number, so one
+    large file is parsed in parallel.
     """
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
     unknown = F.exists(F.col("header"), lambda c: ~c.isin(*KNOWN_COLUMNS) | c.isNull())
     data = (
         lines.where((F.col("line_number") > 1) & (F.col("raw_line") != "") & ~unknown)
-        .repartition(n, "source_path", "line_number")
+        .repartition("source_path", "line_number")
     )
     broken = lambda x: F.ltrim(x).startswith('"') & ~x.rlike(_QUOTED)
     f = F.transform(_fields(F.col("raw_line")), lambda x: F.struct(_unquote(x).alias("value"), broken(x).alias("broken")))
