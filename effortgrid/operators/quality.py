@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import nearest_day
 from ..functions.gears import GEAR_GROUPS, LISTED_GEARS, gear_group
-from ..functions.numeric import DATE3, on_grid_index, round_date, round_places, sum_skip_missing
+from ..functions.numeric import DATE3, on_grid_index, places_of, round_date, round_places, sum_skip_missing
 
 RAW_KEY = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window"]
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
@@ -90,24 +90,37 @@ def status_counts(reconciled: DataFrame) -> DataFrame:
 
 
 def validate_panels(panel: DataFrame, step: float = 0.01) -> DataFrame:
-    """Per slice: row count against the product of its axes, distinct keys, NULL hours and unbroken axes."""
+    """Per slice: row count against the product of its axes, distinct keys, NULL hours and unbroken axes.
+
+    Every 64 longitudes of a date and latitude become one row whose bits say which are there.  That happens
+    before the shuffle, and all counts, distinct ones too, follow from those rows.
+    """
     key = ["geartype", "area_modelling_window"]
-    scale = round(1 / step)
-    stats = panel.groupBy(*key).agg(
-        F.count("*").alias("n_rows"),
+    places = places_of(step)
+    scale = 10**places
+    lon = (F.col("cell_ll_lon") * scale).cast("long")
+    there = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(lon, F.lit(64)).cast("int"))
+    runs = panel.groupBy(*key, "dec_date", "cell_ll_lat", F.floor(lon / 64).alias("part")).agg(
+        F.count("*").alias("n"),
+        F.bit_or(there).alias("there"),
+        F.count(F.when(F.col("fishing_hours").isNull(), 1)).alias("n_null"),
+        F.min("cell_ll_lon").alias("min_lon"),
+        F.max("cell_ll_lon").alias("max_lon"),
+    )
+    lons = F.aggregate(F.collect_list("lons"), F.lit(0).cast("long"), lambda total, n: total + n)
+    by_part = runs.groupBy(*key, "part").agg(F.bit_count(F.bit_or("there")).cast("long").alias("lons")).groupBy(*key).agg(lons.alias("n_lon"))
+    stats = runs.groupBy(*key).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.bit_count("there").cast("long")).alias("n_distinct_keys"),
         F.countDistinct("cell_ll_lat").alias("n_lat"),
-        F.countDistinct("cell_ll_lon").alias("n_lon"),
         (F.countDistinct("dec_date") + F.max(F.col("dec_date").isNull().cast("int"))).alias("n_dates"),
         F.min("cell_ll_lat").alias("min_lat"),
         F.max("cell_ll_lat").alias("max_lat"),
-        F.min("cell_ll_lon").alias("min_lon"),
-        F.max("cell_ll_lon").alias("max_lon"),
-        F.count(F.when(F.col("fishing_hours").isNull(), 1)).alias("n_null_hours"),
-    )
-    distinct_keys = (
-        panel.select(*key, "cell_ll_lat", "cell_ll_lon", "dec_date").distinct().groupBy(*key).agg(F.count("*").alias("n_distinct_keys"))
+        F.min("min_lon").alias("min_lon"),
+        F.max("max_lon").alias("max_lon"),
+        F.sum("n_null").alias("n_null_hours"),
     )
-    j = stats.join(distinct_keys, key)
+    j = stats.join(by_part, key)
     n_expected = (F.col("n_lat") * F.col("n_lon") * F.col("n_dates")).cast("long")
     lat_ok = ((F.col("max_lat") - F.col("min_lat")) * scale + 1).cast("long") == F.col("n_lat")
     lon_ok = ((F.col("max_lon") - F.col("min_lon")) * scale + 1).cast("long") == F.col("n_lon")

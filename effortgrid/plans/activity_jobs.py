@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS
 from ..functions.numeric import cell_centre, sum_skip_missing
 from ..operators import activity as A
+from ..operators import events as E
 from ..operators import panels as P
 from ..operators import spatial as S
 from ..operators.summaries import with_day
@@ -73,6 +74,11 @@ def vessel_effort_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.vessel_effort_by_window(activity(spark, data_dir), windows(spark, data_dir))
 
 
+def fishing_events(spark: SparkSession, data_dir: str, gap_hours: float = 24) -> DataFrame:
+    """Fishing events of every vessel: start, end, mean place and hours."""
+    return E.fishing_events(activity(spark, data_dir), gap_hours)
+
+
 def activity_dense_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions carried through cells, dates and window labels to stored towed and static panels."""
     effort = A.activity_to_effort(activity(spark, data_dir), windows(spark, data_dir))

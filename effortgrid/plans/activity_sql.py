@@ -5,6 +5,7 @@ Containment follows the same even-odd rule as the Spark code: edges with
 Area vertices are reprojected from Web Mercator with R = 6378137.
 """
 
+from .panel_sql import DENSE_PANELS_SQL
 from .spatial_sql import WINDOW_EDGES_SQL
 
 _VALID = "lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon >= -180 AND lon < 180"
@@ -169,3 +170,22 @@ SELECT {_floor_cell('lat')} AS cell_ll_lat, {_floor_cell('lon')} AS cell_ll_lon,
        count(DISTINCT vessel_id) AS n_vessels
 FROM vessel_activity WHERE {_VALID} AND fishing_hours > 0 AND NOT isnan(fishing_hours) GROUP BY ALL
 """
+
+FISHING_EVENTS_SQL = f"""
+WITH p AS (SELECT DISTINCT vessel_id, ts, lat, lon, speed_knots, geartype, fishing_hours FROM vessel_activity
+           WHERE {_VALID} AND NOT (lat = 0 AND lon = 0) AND fishing_hours > 0 AND NOT isnan(fishing_hours)),
+b AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY vessel_id ORDER BY ts) > INTERVAL 24 HOURS, true) AS begins FROM p),
+e AS (SELECT *, sum(CASE WHEN begins THEN 1 ELSE 0 END) OVER (PARTITION BY vessel_id ORDER BY ts) AS event FROM b)
+SELECT vessel_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_positions, sum(fishing_hours) AS fishing_hours,
+       avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM e GROUP BY vessel_id, event
+"""
+
+PANEL_AT_POSITIONS_SQL = f"""
+WITH panel AS ({DENSE_PANELS_SQL}),
+hit AS (SELECT s.event_id, p.area_modelling_window, p.geartype, p.fishing_hours
+        FROM ({SNAP_SQL}) s LEFT JOIN panel p USING (cell_ll_lat, cell_ll_lon, dec_date))
+SELECT event_id, area_modelling_window, max(CASE WHEN geartype = 'towed' THEN fishing_hours END) AS towed_hours,
+       max(CASE WHEN geartype = 'static' THEN fishing_hours END) AS static_hours
+FROM hit GROUP BY ALL
+"""

@@ -8,17 +8,17 @@ Rerunning a job replaces its stored output instead of failing or appending.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS, TOTAL_GROUP
+from ..operators import activity as A
 from ..operators import panels as P
-from ..sources.tables import materialize, publish, published, read_table, run_path, store_path
+from ..operators.panel_lookup import effort_at, stored_by_cell
+from ..sources.tables import materialize, publish, published, read_table, run_path, store_path, table_state
 
-PANEL_SCHEMA = (
-    "cell_ll_lat decimal(5,2), cell_ll_lon decimal(5,2), dec_date decimal(7,3), fishing_hours double, "
-    "geartype string, area_modelling_window string"
-)
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
 
 
@@ -83,20 +83,23 @@ def build_panels(
     step: float = 0.01,
     total: bool = False,
     snap: bool = False,
-    table: str | None = None,
 ) -> DataFrame:
     """Build dense panels for gear groups x windows and store them partitioned by gear group and window.
 
     Returns the stored table.  Within its files rows are sorted by cell and date, so a
-    read of a few cells skips most row groups.
+    read of a few cells skips most row groups.  Other groups, windows or steps than the
+    usual ones make a table of their own, so that other jobs never read a partial build.
     """
+    state = table_state(spark, data_dir, "effort_observed")
     sparse = stored_sparse(spark, data_dir, groups, windows, total=total, snap=snap, step=step)
     parts = P.expansion_partitions(sparse, step)
     panel = P.label_panel(P.dense_panel(sparse, step, parts), step)
     panel = panel.sortWithinPartitions("geartype", "area_modelling_window", "cell_ll_lat", "cell_ll_lon", "dec_date")
-    if table is None:
-        table = ("total_panels" if total else "panels") + ("_snapped" if snap else "")
-    stored = publish(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"])
+    table = ("total_panels" if total else "panels") + ("_snapped" if snap else "")
+    scope = (tuple(groups), tuple(windows), step)
+    if scope != ((TOTAL_GROUP,) if total else PANEL_GROUPS, PANEL_WINDOWS, 0.01):
+        table += "_" + hashlib.sha1(repr(scope).encode()).hexdigest()[:12]
+    stored = publish(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"], state)
     return stored.select(*P.PANEL_COLUMNS)
 
 
@@ -116,8 +119,9 @@ def snapped_effort_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_panels(spark: SparkSession, data_dir: str, total: bool = False) -> DataFrame:
-    """The stored towed and static panels, or the total panels; built only when there are none yet."""
-    found = published(spark, store_path(spark, data_dir, "total_panels" if total else "panels"))
+    """The stored towed and static panels, or the total panels; built when absent or older than the observed effort."""
+    state = table_state(spark, data_dir, "effort_observed")
+    found = published(spark, store_path(spark, data_dir, "total_panels" if total else "panels"), state)
     if found is not None:
         return found.select(*P.PANEL_COLUMNS)
     return total_effort_panels(spark, data_dir) if total else dense_effort_panels(spark, data_dir)
@@ -127,3 +131,11 @@ def load_window_panel(spark: SparkSession, data_dir: str, gear: str = TOTAL_GROU
     """One gear group and window of the stored panels; partition filters skip every other slice."""
     panels = stored_panels(spark, data_dir, total=gear == TOTAL_GROUP)
     return panels.where((F.col("geartype") == gear) & (F.col("area_modelling_window") == window))
+
+
+def panel_effort_at_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towed and static hours of the stored panels at every valid vessel position, one row per window that covers it."""
+    state = table_state(spark, data_dir, "effort_observed")
+    name = hashlib.sha1(f"{store_path(spark, data_dir, '')} {state}".encode()).hexdigest()[:16]
+    by_cell = stored_by_cell(spark, f"effort_by_cell_{name}", store_path(spark, data_dir, f"effort_by_cell_{name}"), lambda: stored_panels(spark, data_dir))
+    return effort_at(A.snap_positions(read_table(spark, data_dir, "vessel_activity")), by_cell)

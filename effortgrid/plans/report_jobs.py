@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import activity as A
+from ..operators import report_effort as RE
 from ..sources import reports as R
 from ..sources.tables import materialize, publish, read_table, run_path, store_path
 from .activity_jobs import activity, areas, windows
@@ -99,6 +100,16 @@ def report_files_to_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.panels.read()
 
 
+def consolidate_report_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One effort value per cell, day and gear where report files overlap: that of the newest file."""
+    return RE.consolidated_reports(report_files(spark, data_dir))
+
+
+def compare_reports_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fishing hours of the reports beside those of the vessel positions, per window, month and gear group."""
+    return RE.compare_with_positions(consolidate_report_effort(spark, data_dir), activity(spark, data_dir), windows(spark, data_dir))
+
+
 def export_report_csv(
     spark: SparkSession,
     data_dir: str,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.gears import PANEL_WINDOWS
+from ..functions.gears import PANEL_WINDOWS, TOTAL_GROUP
 from ..operators import grounds as G
+from ..operators import hotspots as H
 from ..operators import summaries as M
 from .panel_jobs import effort, stored_sparse
 
@@ -49,3 +50,8 @@ def fishing_ground_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def effort_trend_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month hours per window and gear group, with empty months shown as gaps."""
     return M.monthly_trend(effort(spark, data_dir))
+
+
+def effort_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every grid cell by how far effort around it exceeds what its modelling window leads one to expect."""
+    return H.effort_hotspots(stored_sparse(spark, data_dir, (TOTAL_GROUP,), total=True))

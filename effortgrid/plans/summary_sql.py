@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the effort summaries, used by the test suite."""
 
-from .panel_sql import _GROUP, SPARSE_EFFORT_SQL, _WINDOWS
+from .panel_sql import _GROUP, SPARSE_EFFORT_SQL, TOTAL_PANELS_SQL, _WINDOWS
 
 
 def _skip(h: str) -> str:
@@ -99,3 +99,15 @@ SELECT area_modelling_window, geartype_grouped, CAST(year(ms) AS INT) AS year, C
        CASE WHEN prev <> 0 THEN (fishing_hours - prev) / abs(prev) END AS rel_change, n_rows = 0 AS is_gap
 FROM l
 """
+
+HOTSPOTS_SQL = f"""
+WITH c AS (SELECT area_modelling_window AS w, cell_ll_lat AS lat, cell_ll_lon AS lon, {_skip('fishing_hours')} AS x
+           FROM ({TOTAL_PANELS_SQL}) GROUP BY ALL),
+s AS (SELECT w, count(*) AS n, avg(x) AS mean, sqrt(greatest(avg(x * x) - avg(x) * avg(x), 0)) AS spread, min(x) < max(x) AS varied
+      FROM c GROUP BY w),
+b AS (SELECT c.w, c.lat, c.lon, c.x, count(*) AS m, sum(near.x) AS block
+      FROM c JOIN c near ON c.w = near.w AND abs(c.lat - near.lat) <= 0.01 AND abs(c.lon - near.lon) <= 0.01 GROUP BY ALL)
+SELECT w AS area_modelling_window, lat AS cell_ll_lat, lon AS cell_ll_lon, x AS fishing_hours,
+       CASE WHEN varied AND m < n THEN (block - mean * m) / (spread * sqrt((n * m - m * m) / (n - 1))) END AS z_score
+FROM b JOIN s USING (w)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -70,24 +71,37 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever files of table ``name`` in ``data_dir`` are added, replaced or removed; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(os.path.join(data_dir, f"{name}.parquet"))
+    seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    row = files.agg(F.count("*").alias("n"), F.sum(seen).alias("sum")).first()
+    return f"{row['n']} {row['sum']}"
+
+
+VERSIONS = "folder string, state string, published_at long"
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, state: str | None = None) -> DataFrame:
     """Store ``df`` as the new version of the table at ``path`` and return it.
 
-    A version is complete before the one-row ``current`` table points to it, and
-    earlier versions stay, so results that still read one are not broken.
+    ``state`` tells what it was made from (see :func:`table_state`).  A version is complete before a row is
+    added to the list of versions, and earlier ones stay, so results that still read one are not broken.
     """
-    version = f"{path}/version-{uuid.uuid4().hex}"
-    stored = materialize(df, version, partition_by)
-    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{path}/current")
+    folder = f"{path}/version-{uuid.uuid4().hex}"
+    stored = materialize(df, folder, partition_by)
+    df.sparkSession.createDataFrame([(folder, state, time.time_ns())], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return stored
 
 
-def published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of the table that :func:`publish` keeps at ``path``; None before the first."""
+def published(spark: SparkSession, path: str, state: str | None = None) -> DataFrame | None:
+    """The last version that :func:`publish` stored at ``path``; None if there is none or it was made from another ``state``."""
     try:
-        row = spark.read.schema("version string").parquet(f"{path}/current").first()
+        row = spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("published_at")).first()
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return spark.read.parquet(row["version"])
+    if state is not None and row["state"] != state:
+        return None
+    return spark.read.parquet(row["folder"])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compare import assert_same
 
+from effortgrid.operators.events import fishing_events
 from effortgrid.plans import activity_jobs as J
 from effortgrid.plans import activity_sql as S
+from effortgrid.sources.schemas import VESSEL_ACTIVITY
 
 
 def test_snap(spark, small_dir):
@@ -72,3 +76,20 @@ def test_approx_vessels_within_error(spark, mid_dir):
             assert got[k] == n, (k, got[k], n)
         else:
             assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_fishing_events(spark, mid_dir):
+    assert_same(J.fishing_events(spark, mid_dir), mid_dir, S.FISHING_EVENTS_SQL, ["fishing_hours", "mean_lat", "mean_lon"])
+
+
+def test_events_do_not_depend_on_pieces(spark):
+    # Made-up track: pauses of a day to the microsecond, copies, and long events over many pieces.
+    start = dt.datetime(2024, 12, 30, tzinfo=dt.UTC)
+    hours = [0, 0, 24, 30, 54.001, *range(60, 400, 20), 500, 524, 548, 572.5]
+    rows = [(k, v, start + dt.timedelta(hours=h), 50.0 + k % 3, 1.0, 2.0, "trawlers", 0.5, start) for v in (1, 2) for k, h in enumerate(hours)]
+    track = spark.createDataFrame(rows + [(99, *r[1:]) for r in rows[:9]], VESSEL_ACTIVITY)
+    expected = sorted(map(tuple, fishing_events(track, piece_days=5000).collect()))
+    assert [e[3] for e in expected] == [4, 18, 3, 1] * 2
+    for days in (0.05, 1, 3):
+        assert sorted(map(tuple, fishing_events(track, piece_days=days).collect())) == expected
+    assert fishing_events(track.where("false")).count() == 0

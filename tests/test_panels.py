@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from compare import assert_same, plan_text
 
+from effortgrid.plans import activity_sql
 from effortgrid.plans import panel_jobs as J
 from effortgrid.plans import panel_sql as S
 
@@ -61,3 +64,22 @@ def test_dense_plan_has_no_cartesian_or_python(spark, small_dir):
     plan = plan_text(P.dense_panel(sparse, partitions=4))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_panel_effort_at_positions(spark, mid_dir):
+    got = J.panel_effort_at_positions(spark, mid_dir)
+    assert_same(got, mid_dir, activity_sql.PANEL_AT_POSITIONS_SQL, ["towed_hours", "static_hours"])
+    # The stored panels are merged where they lie: the plan's only exchange is that of the positions.
+    plan = plan_text(got, "simple").split("Initial Plan")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_panels_follow_the_input(spark, small_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "growing")
+    effort = J.effort(spark, small_dir).where("area_modelling_window = 'area_a'")
+    effort.coalesce(1).write.parquet(f"{folder}/effort_observed.parquet")
+    first = J.load_window_panel(spark, folder, "towed", "area_a").count()
+    J.build_panels(spark, folder, windows=("area_c",))
+    assert first > 0 and J.load_window_panel(spark, folder, "towed", "area_a").count() == first
+    J.effort(spark, small_dir).where("area_modelling_window = 'area_c'").coalesce(1).write.mode("append").parquet(f"{folder}/effort_observed.parquet")
+    assert J.load_window_panel(spark, folder, "towed", "area_c").count() > 0

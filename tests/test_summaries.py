@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from decimal import Decimal
 
 from compare import assert_same, duck
 
+from effortgrid.operators.hotspots import effort_hotspots
 from effortgrid.plans import summary_jobs as J
 from effortgrid.plans import summary_sql as S
 
@@ -108,3 +110,22 @@ def test_trend_fills_missing_months(spark):
     assert got[("w1", 4)].prev_fishing_hours == 0.0 and got[("w1", 4)].rel_change is None
     assert got[("w1", 2)].change == 1.0 and got[("w1", 2)].rel_change == 0.5
     assert got[(None, 7)].prev_fishing_hours is None and not got[(None, 7)].is_gap
+
+
+def test_hotspots(spark, small_dir):
+    assert_same(J.effort_hotspots(spark, small_dir), small_dir, S.HOTSPOTS_SQL, ["fishing_hours", "z_score"])
+
+
+def test_hotspots_at_edges(spark):
+    # Made-up windows: a single row of cells, one cell, equal cells, and a grid that one block covers.
+    cells = [("line", 50.0, 1.0, 5.0), ("line", 50.0, 1.04, 1.0), ("one", 50.0, 1.0, 2.0), ("same", 50.0, 1.0, 3.0), ("same", 50.0, 1.01, 3.0), ("small", 50.0, 1.0, 1.0), ("small", 50.01, 1.01, 2.0)]
+    sparse = spark.createDataFrame([("total", w, lat, lon, Decimal("2025.000"), h) for w, lat, lon, h in cells], "geartype string, area_modelling_window string, cell_ll_lat double, cell_ll_lon double, dec_date decimal(7,3), fishing_hours double")
+    got = {}
+    for r in effort_hotspots(sparse).orderBy("cell_ll_lat", "cell_ll_lon").collect():
+        got.setdefault(r.area_modelling_window, []).append(r.z_score)
+    x = [5, 0, 0, 0, 1]
+    mean, spread = 1.2, (26 / 5 - 1.44) ** 0.5
+    blocks = [x[max(k - 1, 0) : k + 2] for k in range(5)]
+    expected = [(sum(b) - mean * len(b)) / (spread * ((5 * len(b) - len(b) ** 2) / 4) ** 0.5) for b in blocks]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got["line"], expected, strict=True))
+    assert got["one"] == [None] and got["same"] == [None] * 2 and got["small"] == [None] * 4
