@@ -1,16 +1,8 @@
-"""Polygon repair under the even-odd rule, as a per-feature helper.
-
-The covered set of a feature is every point inside an odd number of its rings.
-Repair rebuilds that set as valid polygons: all ring edges are split where
-they meet, edges that occur an even number of times cancel, each remaining
-edge is oriented with the covered side on its left, and the edges are traced
-into simple loops.  Counter-clockwise loops are shells, clockwise loops are
-holes, and each hole goes to the smallest shell around it.  The covered area
-is unchanged, and repairing a repaired geometry changes nothing but vertex
-order.
-
-Coordinates are snapped to ``SNAP`` decimals so that the same crossing found
-from two edge pairs is one vertex.
+"""Chaining boundary pieces into polygons.
+
+The pieces are the undirected edges across which a covered set begins or ends; they meet at shared end
+points only.  Every loop takes one test on which side of its first piece the set lies, and then stays in the
+same covered face.  Counter-clockwise loops are shells, clockwise ones are holes in the smallest shell around.
 """
 
 from __future__ import annotations
@@ -18,218 +10,87 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-SNAP = 6
+Point = tuple[float, float]
+BANDS = 1024
 
 
-def _snap(p):
-    return (round(p[0], SNAP), round(p[1], SNAP))
+class Pieces:
+    """Pieces by bands of y, to tell whether a point lies in the set that they bound."""
 
+    def __init__(self, pieces: list[tuple[Point, Point]]):
+        ys = [p[1] for piece in pieces for p in piece]
+        self.low = min(ys)
+        self.height = (max(ys) - self.low) / BANDS or 1.0
+        self.bands = defaultdict(list)
+        for a, b in pieces:
+            lower, upper = (a, b) if a[1] < b[1] else (b, a)
+            for band in range(self._band(lower[1]), self._band(upper[1]) + 1):
+                self.bands[band].append((lower, upper))
 
-def clean_rings(rings):
-    """Rings as closed-free vertex lists without repeated consecutive vertices; degenerate rings dropped."""
-    out = []
-    for ring in rings or []:
-        pts = []
-        for p in ring or []:
-            if p is None or p[0] is None or p[1] is None:
-                continue
-            q = _snap(p)
-            if not pts or pts[-1] != q:
-                pts.append(q)
-        while len(pts) > 1 and pts[0] == pts[-1]:
-            pts.pop()
-        if len(pts) >= 3:
-            out.append(pts)
-    return out
-
-
-def _segments(rings):
-    segs = []
-    for pts in rings:
-        n = len(pts)
-        for i in range(n):
-            a, b = pts[i], pts[(i + 1) % n]
-            if a != b:
-                segs.append((a, b))
-    return segs
-
-
-def _cross(o, a, b):
-    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-
-def _on_segment(p, a, b):
-    return min(a[0], b[0]) <= p[0] <= max(a[0], b[0]) and min(a[1], b[1]) <= p[1] <= max(a[1], b[1])
-
-
-def _split_points(segs):
-    """Points where each segment meets another (crossings, touches and collinear overlaps)."""
-    cuts = defaultdict(set)
-    order = sorted(range(len(segs)), key=lambda i: min(segs[i][0][0], segs[i][1][0]))
-    active: list[int] = []
-    for i in order:
-        a, b = segs[i]
-        lo = min(a[0], b[0])
-        active = [j for j in active if max(segs[j][0][0], segs[j][1][0]) >= lo]
-        for j in active:
-            c, d = segs[j]
-            if max(min(a[1], b[1]), min(c[1], d[1])) > min(max(a[1], b[1]), max(c[1], d[1])):
-                continue
-            d1, d2 = _cross(c, d, a), _cross(c, d, b)
-            d3, d4 = _cross(a, b, c), _cross(a, b, d)
-            if ((d1 > 0) != (d2 > 0)) and ((d3 > 0) != (d4 > 0)) and d1 != 0 and d2 != 0 and d3 != 0 and d4 != 0:
-                t = d1 / (d1 - d2)
-                p = _snap((a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])))
-                cuts[i].add(p)
-                cuts[j].add(p)
-                continue
-            for p, s, k in ((c, (a, b), i), (d, (a, b), i), (a, (c, d), j), (b, (c, d), j)):
-                if _cross(s[0], s[1], p) == 0 and _on_segment(p, *s):
-                    cuts[k].add(p)
-        active.append(i)
-    return cuts
-
-
-def _pieces(segs, cuts):
-    """Sub-segments after splitting, as undirected keys with their multiplicity."""
-    count = defaultdict(int)
-    for i, (a, b) in enumerate(segs):
-        dx, dy = b[0] - a[0], b[1] - a[1]
-        ln = dx * dx + dy * dy
-        pts = {a, b} | cuts.get(i, set())
-        ordered = sorted(pts, key=lambda p: ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / ln)
-        for p, q in zip(ordered, ordered[1:]):
-            if p != q:
-                count[(p, q) if p < q else (q, p)] += 1
-    return [k for k, n in count.items() if n % 2 == 1]
-
-
-class _RayIndex:
-    """Edges bucketed by latitude band for even-odd point tests."""
-
-    def __init__(self, segs, bands: int = 256):
-        ys = [y for s in segs for y in (s[0][1], s[1][1])]
-        self.y0, y1 = min(ys), max(ys)
-        self.h = (y1 - self.y0) / bands or 1.0
-        self.buckets = defaultdict(list)
-        for a, b in segs:
-            if a[1] == b[1]:
-                continue
-            lo, hi = (a, b) if a[1] < b[1] else (b, a)
-            for k in range(int((lo[1] - self.y0) // self.h), int((hi[1] - self.y0) // self.h) + 1):
-                self.buckets[k].append((lo, hi))
-
-    def inside(self, p) -> bool:
-        n = 0
-        for lo, hi in self.buckets.get(int((p[1] - self.y0) // self.h), ()):
-            if lo[1] <= p[1] < hi[1]:
-                if lo[0] + (p[1] - lo[1]) * (hi[0] - lo[0]) / (hi[1] - lo[1]) > p[0]:
-                    n += 1
-        return n % 2 == 1
-
-
-def _orient(pieces, index):
-    """Direct every boundary piece so that the covered side lies on its left."""
-    out = []
+    def _band(self, y: float) -> int:
+        return int((y - self.low) // self.height)
+
+    def covers(self, x: float, y: float) -> bool:
+        return crossings(self.bands.get(self._band(y), ()), x, y) % 2 == 1
+
+
+def crossings(pieces, x: float, y: float) -> int:
+    """How many ``pieces`` (lower end first) a ray from (x, y) to the east crosses."""
+    return sum(a[1] <= y < b[1] and a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) > x for a, b in pieces)
+
+
+def signed_area(ring: list[Point]) -> float:
+    """Area of an open ring, positive when it runs counter-clockwise."""
+    x0, y0 = ring[0]
+    return sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1], strict=True)) / 2
+
+
+def loops(pieces: list[tuple[Point, Point]], beside: float) -> list[list[Point]]:
+    """Open rings with the covered set on their left; ``beside`` is how far from a piece its sides are tested."""
+    index, ends = Pieces(pieces), defaultdict(set)
     for a, b in pieces:
-        mx, my = (a[0] + b[0]) / 2, (a[1] + b[1]) / 2
-        dx, dy = b[0] - a[0], b[1] - a[1]
-        ln = math.hypot(dx, dy)
-        # Just beside the piece, however long it is: areas and gaps may be narrow.
-        eps = 10.0**-SNAP * 100
-        left = (mx - dy / ln * eps, my + dx / ln * eps)
-        out.append((a, b) if index.inside(left) else (b, a))
-    return out
-
-
-def _trace(directed):
-    """Simple loops from directed boundary edges, turning to stay in one face at shared vertices."""
-    outgoing = defaultdict(list)
-    for a, b in directed:
-        outgoing[a].append(b)
-    used = set()
-    loops = []
-    for start in directed:
-        if start in used:
+        ends[a].add(b)
+        ends[b].add(a)
+    found = []
+    for a, b in pieces:
+        if b not in ends[a]:
             continue
-        used.add(start)
-        first, (u, v) = start[0], start
-        loop = [first]
+        length = math.hypot(b[0] - a[0], b[1] - a[1])
+        step = min(beside, length / 4) / length
+        if not index.covers((a[0] + b[0]) / 2 - (b[1] - a[1]) * step, (a[1] + b[1]) / 2 + (b[0] - a[0]) * step):
+            a, b = b, a
+        ring = [a]
         while True:
-            loop.append(v)
-            if v == first:
-                break
-            back = math.atan2(u[1] - v[1], u[0] - v[0])
-            best, best_turn = None, None
-            for w in outgoing[v]:
-                if (v, w) in used:
-                    continue
-                turn = (back - math.atan2(w[1] - v[1], w[0] - v[0])) % (2 * math.pi)
-                if best_turn is None or turn < best_turn:
-                    best, best_turn = w, turn
-            if best is None:
+            ends[a].discard(b)
+            ends[b].discard(a)
+            if b == ring[0]:
                 break
-            used.add((v, best))
-            u, v = v, best
-        if loop[-1] != loop[0]:
-            raise ValueError(f"the boundary of a polygon does not close at {loop[-1]}")
-        if len(loop) >= 4:
-            loops.append(loop)
-    return loops
-
-
-def signed_area(ring) -> float:
-    s = 0.0
-    for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
-        s += x1 * y2 - x2 * y1
-    return s / 2
-
-
-def _point_in_ring(p, ring) -> bool:
-    n = 0
-    m = len(ring)
-    for i in range(m):
-        a, b = ring[i], ring[(i + 1) % m]
-        if a[1] == b[1]:
+            ring.append(b)
+            back = math.atan2(a[1] - b[1], a[0] - b[0])
+            # The next piece clockwise bounds the same covered face.
+            a, b = b, min(ends[b], key=lambda p, at=b, back=back: (back - math.atan2(p[1] - at[1], p[0] - at[0])) % (2 * math.pi))
+        found.append(ring)
+    return found
+
+
+def polygons(pieces: list[tuple[Point, Point]], beside: float = 1e-4) -> tuple[list[list[list[Point]]], float]:
+    """Valid polygons (closed rings, shell first) that cover the set bounded by ``pieces``, and their area."""
+    rings = [(signed_area(ring), ring) for ring in loops(pieces, beside)]
+    shells = sorted(((area, ring) for area, ring in rings if area > 0), key=lambda s: s[0])
+    boxes = [(min(x), max(x), min(y), max(y)) for _, ring in shells for x, y in [tuple(zip(*ring, strict=True))]]
+    out = [[ring] for _, ring in shells]
+    edges: dict[int, list] = {}
+    for area, hole in rings:
+        if area >= 0:
             continue
-        lo, hi = (a, b) if a[1] < b[1] else (b, a)
-        if lo[1] <= p[1] < hi[1] and lo[0] + (p[1] - lo[1]) * (hi[0] - lo[0]) / (hi[1] - lo[1]) > p[0]:
-            n += 1
-    return n % 2 == 1
-
-
-def repair(polygons):
-    """Valid polygons covering the even-odd set of all rings of ``polygons``; None for no geometry.
-
-    ``polygons`` is a list of polygons, each a list of rings of (x, y) pairs.
-    Returns ``(polygons, area)``.
-    """
-    if polygons is None:
-        return None, 0.0
-    rings = clean_rings([ring for poly in polygons or [] for ring in poly or []])
-    segs = _segments(rings)
-    if not segs:
-        return [], 0.0
-    pieces = _pieces(segs, _split_points(segs))
-    if not pieces:
-        return [], 0.0
-    loops = _trace(_orient(pieces, _RayIndex(segs)))
-    shells, holes = [], []
-    for loop in loops:
-        body = loop[:-1]
-        a = signed_area(body)
-        if a > 0:
-            shells.append((a, body))
-        elif a < 0:
-            holes.append((a, body))
-    shells.sort(key=lambda s: s[0])
-    out = [[s[1]] for s in shells]
-    for _, h in holes:
-        mid = ((h[0][0] + h[1][0]) / 2, (h[0][1] + h[1][1]) / 2)
-        for k, (_, s) in enumerate(shells):
-            if _point_in_ring(mid, s):
-                out[k].append(h)
+        x, y = (hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2
+        for k, (_, shell) in enumerate(shells):
+            x0, x1, y0, y1 = boxes[k]
+            if not (x0 <= x <= x1 and y0 <= y <= y1):
+                continue
+            if k not in edges:
+                edges[k] = [(a, b) if a[1] < b[1] else (b, a) for a, b in zip(shell, shell[1:] + shell[:1], strict=True)]
+            if crossings(edges[k], x, y) % 2 == 1:
+                out[k].append(hole)
                 break
-    area = sum(a for a, _ in shells) + sum(a for a, _ in holes)
-    closed = [[ring + ring[:1] for ring in poly] for poly in out]
-    return closed, area
+    return [[[*ring, ring[0]] for ring in polygon] for polygon in out], sum(area for area, _ in rings)

@@ -1,49 +1,16 @@
 """Sea-area layer preparation: repair, reprojection and naming.
 
-Repair runs per feature in a Python helper on the executors; everything else
-is built-in expressions.
+Polygons are repaired in :mod:`effortgrid.operators.polygon_repair`.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions import geometry as G
 from ..functions.names import safe_name
-from ..sources.schemas import GEOMETRY
 from . import spatial as S
-
-# The Python helpers travel with the tasks, so executors need no installed copy of this package.
-for _module in (G, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
-
-REPAIRED = T.StructType([T.StructField("geometry", GEOMETRY), T.StructField("area_m2", T.DoubleType())])
-
-
-def _repair_value(geometry):
-    if geometry is None:
-        return None, 0.0
-    polys = [[[(p["x"], p["y"]) for p in ring if p is not None] for ring in poly or []] for poly in geometry]
-    fixed, area = G.repair(polys)
-    return [[[{"x": x, "y": y} for x, y in ring] for ring in poly] for poly in fixed], float(area)
-
-
-@F.udf(returnType=REPAIRED, useArrow=False)
-def repair_geometry(geometry):
-    """Valid polygons covering the even-odd set of the feature's rings, with that set's area."""
-    g, a = _repair_value(geometry)
-    return {"geometry": g, "area_m2": a}
-
-
-def repair(areas: DataFrame) -> DataFrame:
-    """Every feature with its geometry repaired (same units) and ``area_m2``."""
-    r = repair_geometry(F.col("geometry"))
-    return areas.withColumn("_r", r).withColumn("geometry", F.col("_r.geometry")).withColumn("area_m2", F.col("_r.area_m2")).drop("_r")
+from .polygon_repair import repair
 
 
 def distinct_codes(areas: DataFrame) -> DataFrame:

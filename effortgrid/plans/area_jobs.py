@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import areas as AR
 from ..operators import regions as RG
 from ..operators import spatial as S
+from ..operators.polygon_repair import repair
 from ..sources.tables import publish, read_table, store_path
 
 
@@ -27,7 +28,7 @@ def reproject_area_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_area_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AR.repair(areas(spark, data_dir)).select("objectid", "geometry", "area_m2")
+    return repair(areas(spark, data_dir)).select("objectid", "geometry", "area_m2")
 
 
 def store_area_table(spark: SparkSession, data_dir: str) -> DataFrame:
