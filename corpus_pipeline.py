@@ -15,7 +15,7 @@ from effortgrid.llm.mixing import document_form, mix_to_weights
 from effortgrid.llm.near_duplicates import drop_near_duplicates
 from effortgrid.llm.queries import MIX
 from effortgrid.llm.toxicity import without_toxic
-from effortgrid.sources.tables import materialize, read_table, run_path
+from effortgrid.sources.tables import intermediates, materialize, read_table, run_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each result is stored in the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), run_path(spark, name.replace(" ", "_")))
+        kept = run_path(spark, name.replace(" ", "_"))
+        with intermediates(spark):
+            docs = materialize(stage(spark, docs, sf_dir), kept)
     return docs

@@ -15,7 +15,7 @@ Plan shape (gear group and window are key columns, never driver loops)::
 
 The only shuffle of the expansion moves ``n_lat x n_dates`` rows; the
 ``n_lon``-fold growth happens after it, inside one narrow stage that feeds the
-writer directly, so the dense output is never shuffled, sorted or collected.
+writer directly, so the dense output is never shuffled or collected; each task sorts its own rows.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def _grid_rows(sparse: DataFrame, step: float, partitions: int | None) -> DataFr
     # One row per slice: bounded by the number of gear groups times windows.
     rows = (
         observed_dates(sparse)
-        .join(F.broadcast(bounds), KEY)
+        .join(bounds, KEY)
         .select(
             *KEY,
             "dec_date",

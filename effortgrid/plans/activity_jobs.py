@@ -110,7 +110,7 @@ def window_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = e.groupBy("area_modelling_window", "cell_ll_lat", "cell_ll_lon").agg(F.count("*").alias("n"))
     inside = A.cells_in_windows(counts, w).withColumn("inside", F.lit(True))
     tagged = (
-        counts.join(F.broadcast(names).withColumn("known", F.lit(True)), counts["area_modelling_window"] == names["label"], "left")
+        counts.join(names.withColumn("known", F.lit(True)), counts["area_modelling_window"] == names["label"], "left")
         .drop("label")
         .join(inside, ["cell_ll_lat", "cell_ll_lon", "area_modelling_window"], "left")
     )

@@ -17,7 +17,7 @@ from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS, TOTAL_GROUP
 from ..operators import activity as A
 from ..operators import panels as P
 from ..operators.panel_lookup import effort_at, stored_by_cell
-from ..sources.tables import materialize, publish, published, read_table, run_path, store_path, table_state
+from ..sources.tables import intermediates, materialize, publish, published, read_table, run_path, store_path, table_state
 
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
 
@@ -91,15 +91,16 @@ def build_panels(
     usual ones make a table of their own, so that other jobs never read a partial build.
     """
     state = table_state(spark, data_dir, "effort_observed")
-    sparse = stored_sparse(spark, data_dir, groups, windows, total=total, snap=snap, step=step)
-    parts = P.expansion_partitions(sparse, step)
-    panel = P.label_panel(P.dense_panel(sparse, step, parts), step)
-    panel = panel.sortWithinPartitions("geartype", "area_modelling_window", "cell_ll_lat", "cell_ll_lon", "dec_date")
     table = ("total_panels" if total else "panels") + ("_snapped" if snap else "")
     scope = (tuple(groups), tuple(windows), step)
     if scope != ((TOTAL_GROUP,) if total else PANEL_GROUPS, PANEL_WINDOWS, 0.01):
         table += "_" + hashlib.sha1(repr(scope).encode()).hexdigest()[:12]
-    stored = publish(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"], state)
+    with intermediates(spark):
+        sparse = stored_sparse(spark, data_dir, groups, windows, total=total, snap=snap, step=step)
+        parts = P.expansion_partitions(sparse, step)
+        panel = P.label_panel(P.dense_panel(sparse, step, parts), step)
+        panel = panel.sortWithinPartitions("geartype", "area_modelling_window", "cell_ll_lat", "cell_ll_lon", "dec_date")
+        stored = publish(panel, store_path(spark, data_dir, table), ["geartype", "area_modelling_window"], state)
     return stored.select(*P.PANEL_COLUMNS)
 
 

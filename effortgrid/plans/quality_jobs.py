@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.gears import PANEL_GROUPS, PANEL_WINDOWS
 from ..operators import quality as Q
-from ..sources.tables import publish, store_path
+from ..sources.tables import publish, published, store_path
 from .panel_jobs import effort, stored_panels, stored_sparse
 
 
@@ -17,15 +17,17 @@ def positive_cell_effort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_panel_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive source effort against positive total-panel effort; stored as a table."""
+    """Positive source effort against positive total-panel effort; stored as a table, with a second one of counts per status."""
     panel = stored_panels(spark, data_dir, total=True)
     source = effort(spark, data_dir).where(F.col("area_modelling_window").isin(list(PANEL_WINDOWS)))
-    return publish(Q.reconcile(source, panel), store_path(spark, data_dir, "panel_reconciliation"))
+    reconciled = publish(Q.reconcile(source, panel), store_path(spark, data_dir, "panel_reconciliation"))
+    publish(Q.status_counts(reconciled), store_path(spark, data_dir, "panel_reconciliation_status"))
+    return reconciled
 
 
-def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of reconciled keys per status."""
-    return Q.status_counts(reconcile_panel_effort(spark, data_dir))
+def reconcile_status_counts(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Number of keys per status of the last reconciliation; None before the first."""
+    return published(spark, store_path(spark, data_dir, "panel_reconciliation_status"))
 
 
 def _all_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,25 +124,20 @@ def export_report_csv(
     return write_report_csv(report, base, f"{code}_{start}_{end}_by_geartype")
 
 
-REPORT_CSV_SCHEMA = (
-    "cell_ll_lat decimal(5,2), cell_ll_lon decimal(5,2), obs_date date, geartype string, fishing_hours double"
-)
-
-
-# Keep the spaces around text values.
-AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+REPORT_CSV_COLUMNS = {"cell_ll_lat": "decimal(5,2)", "cell_ll_lon": "decimal(5,2)", "obs_date": "date", "geartype": "string", "fishing_hours": "double"}
+# Lines are complete CSV already; this separator keeps the writer from quoting them again.
+WHOLE_LINES = {"sep": "\x01", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_report_csv(report: DataFrame, base: str, name: str) -> DataFrame:
-    """Write ``report`` as CSV (header, NA for missing) to ``base/name``, replacing an earlier export; read it back."""
+    """Write ``report`` as CSV with a header to ``base/name``, replacing an earlier export; read it back.
+
+    Missing values are a bare NA.  Text is always quoted, so a gear named NA stays a name; line breaks in it become spaces.
+    """
     path = os.path.join(base, name)
-    report.write.mode("overwrite").option("header", True).option("nullValue", "NA").option("escape", '"').options(**AS_WRITTEN).csv(path)
-    return (
-        report.sparkSession.read.schema(REPORT_CSV_SCHEMA)
-        .option("header", True)
-        .option("nullValue", "NA")
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .options(**AS_WRITTEN)
-        .csv(path)
-    )
+    header = ",".join(REPORT_CSV_COLUMNS)
+    gear = F.regexp_replace(F.regexp_replace("geartype", "[\r\n]+", " "), '"', '""')
+    fields = [F.concat(F.lit('"'), gear, F.lit('"')) if c == "geartype" else F.col(c).cast("string") for c in REPORT_CSV_COLUMNS]
+    lines = report.select(F.concat_ws(",", *(F.coalesce(f, F.lit("NA")) for f in fields)).alias(header))
+    lines.write.mode("overwrite").option("header", True).options(**WHOLE_LINES).csv(path)
+    return R.read_values(report.sparkSession.read.text(path).where(F.col("value") != header), "value", REPORT_CSV_COLUMNS)

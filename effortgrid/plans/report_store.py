@@ -21,7 +21,7 @@ from ..operators import spatial as S
 from ..sources import reports as R
 from ..sources.parts import FileRows, PartTable
 from ..sources.schemas import EFFORT_OBSERVED, STAGED_REPORT
-from ..sources.tables import materialize, run_path
+from ..sources.tables import intermediates, materialize, run_path
 
 SOURCE = T.StructField("source_path", T.StringType())
 REJECTED = T.StructType([SOURCE, T.StructField("line_number", T.LongType()), T.StructField("raw_line", T.StringType()), T.StructField("reason", T.StringType())])
@@ -102,9 +102,10 @@ class ReportStore:
         self.panels.replace(panel, F.col("_slice"), outdated)
 
     def load(self, files: DataFrame, windows: DataFrame) -> None:
-        self.load_lines(files)
-        self.load_effort(windows)
-        self.build_panels()
+        with intermediates(files.sparkSession):
+            self.load_lines(files)
+            self.load_effort(windows)
+            self.build_panels()
 
     @staticmethod
     def _stored(df: DataFrame, name: str) -> DataFrame:

@@ -77,6 +77,12 @@ def _unquote(field: Column) -> Column:
     return value
 
 
+def read_values(lines: DataFrame, line: str, columns: dict[str, str]) -> DataFrame:
+    """CSV lines as rows, with the names and types of ``columns`` in order."""
+    fields = lines.select(F.transform(_fields(F.col(line)), lambda f: _unquote(f)).alias("fields"))
+    return fields.select(*(F.get("fields", F.lit(i)).cast(kind).alias(name) for i, (name, kind) in enumerate(columns.items())))
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of every listed report file, with the file's parsed header.
 

@@ -12,6 +12,7 @@ import hashlib
 import os
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for stored results.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    folder inside the table warehouse (``spark.sql.warehouse.dir``), which is
-    shared storage as well.
+    This is ``spark.checkpoint.dir``.  A local session may leave it unset and then
+    uses a folder inside the table warehouse (``spark.sql.warehouse.dir``).
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "effortgrid_work")
-    return d
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "effortgrid_work")
 
 
 def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -55,7 +57,28 @@ def run_path(spark: SparkSession, name: str) -> str:
     Intermediates never reuse a path, so a lazily evaluated DataFrame that
     still reads an earlier copy is not broken by a later run.
     """
-    return os.path.join(shared_dir(spark), "effortgrid", "runs", uuid.uuid4().hex, name)
+    folder = os.path.join(shared_dir(spark), "effortgrid", "runs", uuid.uuid4().hex)
+    for made in _scopes[-1:]:
+        made.append(folder)
+    return os.path.join(folder, name)
+
+
+# Folders that run_path() has named since each enclosing intermediates() began.
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def intermediates(spark: SparkSession):
+    """Remove the intermediate results made inside the block when it ends; whatever is still needed must be stored elsewhere by then."""
+    made: list[str] = []
+    _scopes.append(made)
+    try:
+        yield
+    finally:
+        _scopes.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -129,3 +129,21 @@ def test_a_large_ring_is_cut_by_many_tasks(spark):
     assert abs(pieces.count() - n - 8) <= 2
     per_task = pieces.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < n / 2
+
+
+def test_dated_layers(spark, small_dir, scratch_dir):
+    root, features = f"{scratch_dir}/layers", J.areas(spark, small_dir)
+    names = {r.area_full: r for r in J.area_output_names(spark, small_dir).collect()}
+    first = J.write_area_layers(features, root, "2025-05-20").collect()
+    assert {r.area_full for r in first} == set(names)
+    assert all((r.status == "rejected") == names[r.area_full].collides and r.folder == f"areas_processed_on_2025-05-20/{r.safe_name}" for r in first)
+    code = next(r for r in first if r.status == "written" and r.n_features > 1)
+    layers = J.area_layers(spark, root, features.withColumn("area_m2", F.lit(0.0)).schema)
+    layer = layers.read([code.folder]).collect()
+    assert len(layer) == code.n_features and {r.area_full for r in layer} == {code.area_full} and {r.srid for r in layer} == {4326}
+    before = layers.folders()
+    # Another date leaves this one alone; the same date loses layers that are gone.
+    J.write_area_layers(features.limit(3), root, "2025-05-21")
+    assert {p: f for p, f in layers.folders().items() if "05-20" in p} == before
+    J.write_area_layers(features.where(F.col("area_full") != code.area_full), root, "2025-05-20")
+    assert layers.read([code.folder]).count() == 0

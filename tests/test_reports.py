@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from decimal import Decimal
 
 from compare import duck
 
@@ -136,6 +137,15 @@ def test_export_round_trip(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, rep.collect()), key=str)
 
 
+def test_export_keeps_odd_gear_names(spark, scratch_dir):
+    # Made-up gear names that look like missing values or hold CSV's own characters.
+    gears = ["NA", None, "", ' a, "b" ', "pots"]
+    rows = [(Decimal("50.10"), None, dt.date(2025, 1, k + 1), gear, 0.5) for k, gear in enumerate(gears)]
+    report = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in J.REPORT_CSV_COLUMNS.items()))
+    out = J.write_report_csv(report, os.path.join(scratch_dir, "odd_exports"), "gears")
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_landing_folder_reads_like_table(spark, scratch_dir):
     # Made-up landing folder with a report, a backup copy, an upper-case name and a note.
     root = os.path.join(scratch_dir, "landing_folder")
