@@ -28,13 +28,19 @@ LICENSES = [
     ("0bsd", "bsd", r"(?:bsd zero clause|zero clause bsd) license", r"0bsd"),
     ("afl-3", "academic free", r"academic free license(?: (?:v|version))? 3(?: 0)?", r"afl 3 0"),
     ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: (?:v|v3|version 3|version))?(?: 3)?(?: 0)?", r"agpl 3 0(?: only| or later)?"),
+    ("agpl-1", "affero", r"affero general public license(?: (?:v|version))? ?1(?: 0)?", r"agpl 1 0(?: only| or later)?"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?", r"agplv3"),
+    ("apache-1", "apache", r"apache (?:software )?license(?: (?:v|version))? ?1(?: 0)?", r"apache 1 0"),
+    ("apache-2", "apache 2", r"apache 2(?: 0)?", r"apache 2"),
     ("apache-1.1", "apache", r"apache (?:software )?license(?: version)? 1 1", r"apache 1 1"),
     ("apache-2", "apache", r"apache (?:software )?license(?: (?:v2|v|version))?(?: 2)?(?: 0)?", r"apache 2 0"),
+    ("artistic-1", "artistic", r"(?:perl )?artistic license(?: (?:v|version))? ?1(?: 0)?", r"artistic 1 0"),
     ("artistic-2", "artistic", r"(?:perl )?artistic license(?: version)?(?: 2)?(?: 0)?", r"artistic 2 0"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd license|bsd (?:2|two) clause(?: license)?", r"bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3 clause|three clause) bsd license|bsd (?:3|three) clause(?: license)?", r"bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original|4 clause|four clause) bsd license|bsd (?:4|four) clause(?: license)?", r"bsd 4 clause"),
     ("bsd", "bsd", r"bsd(?: style)? license", r"bsd"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted", r"bsd style"),
     ("bsl-1", "boost", r"boost software license(?: version)?(?: 1)?(?: 0)?", r"bsl 1 0"),
     ("busl-1.1", "business source", r"business source license(?: (?:v|version))?(?: 1 1)?", r"busl 1 1"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0 1 0"),
@@ -66,16 +72,25 @@ LICENSES = [
     ("gpl", "general public", r"(?:gnu )?general public license", r"gpl"),
     ("gpl-2", "gpl", r"(?:gnu )?(?:gplv2|gpl v?2)(?: 0)?", r"gplv2"),
     ("gpl-3", "gpl", r"(?:gnu )?(?:gplv3|gpl v?3)(?: 0)?", r"gplv3"),
+    ("gpl", "gnu gpl", r"gnu gpl", r"gnu gpl"),
     ("hpnd", "historical permission", r"historical permission notice and disclaimer", r"hpnd"),
     ("ipl-1", "ibm public", r"ibm public license(?: version)?(?: 1 0)?", r"ipl 1 0"),
     ("isc", "isc license", r"isc license", r"isc"),
+    ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", r"isc text"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license(?: (?:v|version))? ?2 1", r"lgpl 2 1(?: only| or later)?"),
     ("lgpl-3", "lesser general", r"(?:gnu )?lesser general public license(?: (?:v|version))? ?3(?: 0)?", r"lgpl 3 0(?: only| or later)?"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public license", r"lgpl"),
     ("lgpl-2", "library general", r"(?:gnu )?library general public license(?: version)?(?: 2)?(?: 0)?", r"lgpl 2 0(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1", r"lgplv2 1"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?", r"lgplv3"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl", r"lgpl"),
     ("lppl-1.3", "latex project", r"latex project public license(?: version)?(?: 1 3c?)?", r"lppl 1 3c?"),
     ("mit", " mit ", r"mit(?: x11| style)? license", r"mit"),
+    ("mit", " mit licen", r"mit licen[cs]ed", r"mit expat"),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software", r"mit text"),
     ("mit-0", "no attribution", r"mit no attribution(?: license)?", r"mit 0"),
+    ("mpl-1", "mozilla", r"mozilla public license(?: (?:v|version))? ?1(?: 0)?", r"mpl 1 0"),
+    ("mpl-2", "mpl", r"mpl ?v?2(?: 0)?", r"mplv2"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: (?:v|version))? 1 1", r"mpl 1 1"),
     ("mpl-2", "mozilla", r"mozilla public license(?: (?:v|version))?(?: 2)?(?: 0)?", r"mpl 2 0"),
     ("ms-pl", "microsoft", r"microsoft public license", r"ms pl"),
@@ -103,7 +118,10 @@ LICENSES = [
 ]
 
 # Every match of a rule holds one of these, so most texts are done after a few substring tests.
-ANCHORS = ("licen", "gpl", "creative commons", "cc by", "cc0", "public domain", "all rights", "bsd", "notice and disclaimer", "cecill", "mulan", "no attribution")
+ANCHORS = ("licen", "gpl", "creative commons", "cc by", "cc0", "public domain", "all rights", "bsd", "notice and disclaimer", "cecill", "mulan", "no attribution", "apache 2", "mpl", "redistribution and use", "hereby granted")
+
+# A name with an optional version is not followed by another version: "license version 1.0" is no version 2.
+OTHER_VERSION = r"(?!(?: (?:v|version))? v?[0-9]+ )"
 
 # Wordings around a license's name or identifier: priority, confidence, keyword (the license's own when None), pattern.
 WORDINGS = [
@@ -117,7 +135,7 @@ WORDINGS = [
 def signature_rules() -> list[tuple[str, int, float, str, str]]:
     """All rules as (label, priority, confidence, keyword, pattern): every license in every wording."""
     return [
-        (label, priority, confidence, gate or keyword, f"(?<= ){wording.format(name=name, spdx=spdx)}(?= )")
+        (label, priority, confidence, gate or keyword, f"(?<= ){wording.format(name=name, spdx=spdx)}(?= ){OTHER_VERSION if label[-1].isdigit() else ''}")
         for priority, confidence, gate, wording in WORDINGS
         for label, keyword, name, spdx in LICENSES
     ]

@@ -48,15 +48,19 @@ def leaf_budgets(leaves: DataFrame, levels: dict[str, dict[str, float]], budget:
     """Token budgets of the leaves: one row per leaf of ``leaves`` (level columns, tokens).
 
     ``levels`` maps each level column, from the root down, to the weights of its values;
-    a value without a weight has weight 1.
+    a value without a weight has weight 1.  Leaves below a value of weight 0 get nothing and
+    count for nothing, so that their siblings take the whole budget.
     """
     spark, columns = leaves.sparkSession, list(levels)
+    for column, weights in levels.items():
+        unwanted = [value for value, weight in weights.items() if weight <= 0]
+        leaves = leaves.where(~F.coalesce(F.col(column).isin(unwanted), F.lit(False)))
     out = spark.range(1).select(F.lit(float(budget)).alias("budget"))
     for depth, column in enumerate(columns):
         path = columns[: depth + 1]
         weight = F.coalesce(*(F.when(F.col(column) == value, float(w)) for value, w in levels[column].items()), F.lit(1.0))
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("capacity")).withColumn("weight", weight)
-        nodes = nodes.where("weight > 0 and capacity > 0")
+        nodes = nodes.where("capacity > 0")
         nodes = nodes.join(out, columns[:depth]) if depth else nodes.withColumn("budget", F.lit(float(budget)))
         out = _share_out(nodes.select(*path, "capacity", "weight", "budget"), columns[:depth]).select(*path, "budget")
     return out.join(leaves, columns)

@@ -22,6 +22,12 @@ def test_shortage_goes_to_siblings_first(spark):
     assert got == {("a", "x"): 20, ("b", "x"): 190, ("b", "y"): 190}
 
 
+def test_weight_zero_leaves_the_budget_to_siblings(spark):
+    leaves = spark.createDataFrame([("a", "x", 1000), ("a", "y", 10), ("b", "x", 1000), ("b", "y", 1000), (None, "y", 5)], "top string, low string, tokens long")
+    got = {(r.top, r.low): r.budget for r in leaf_budgets(leaves.where("top is not null"), {"top": {}, "low": {"x": 0}}, 400, 1).collect()}
+    assert got == {("a", "y"): 10, ("b", "y"): 390}
+
+
 def test_mixture_follows_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "en").when(F.col("id") % 3 == 1, "de").alias("lang"), F.lit("a b c").alias("text"), F.lit(9).alias("tokens"))
     mixed = mix_to_weights(docs, {"lang": {"en": 6, "de": 3, "unknown": 1}}, bucket_tokens=500)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from effortgrid.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap, without_benchmark_passages
 from effortgrid.llm.licenses import ANCHORS, PHRASES, detect_licenses, license_summary, signature_rules
-from effortgrid.llm.line_dedup import without_repeated_lines
+from effortgrid.llm.line_dedup import LineRuns, index_lines, without_indexed_lines, without_repeated_lines
+from effortgrid.sources.tables import run_path
 from effortgrid.llm.quality import score_quality, train_quality
 from effortgrid.llm.term_automaton import TermAutomaton
 from effortgrid.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity, without_toxic
@@ -163,3 +164,30 @@ def test_quality_separates_junk(spark):
     assert len(wrong) <= 8
     assert scored[900].score == scored[901].score == 0.0
     assert score_quality(docs.limit(0), train_quality(docs.limit(0))).count() == 0
+
+
+def test_license_versions_and_short_names(spark):
+    expected = {
+        "Apache License, Version 1.0": "apache-1", "Apache License 1.1": "apache-1.1", "the Apache License": "apache-2", "Apache License v2": "apache-2", "Apache 2.0": "apache-2",
+        "Mozilla Public License 1.0": "mpl-1", "Mozilla Public License, v. 2.0": "mpl-2", "MPL 2.0": "mpl-2", "Artistic License 1.0": "artistic-1", "Affero General Public License version 1": "agpl-1",
+        "AGPLv3": "agpl-3", "LGPL v3": "lgpl-3", "GNU LGPL 2.1": "lgpl-2.1", "MIT licensed": "mit", "GNU GPL": "gpl", "GPLv2": "gpl-2",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    }
+    rows = [(k, f"See {text} for more.") for k, text in enumerate(expected)]
+    got = {r.doc_id: r.labels for r in license_summary(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {text: got[k] for k, text in enumerate(expected)} == expected
+
+
+def test_line_index_lasts(spark):
+    # Made-up deliveries; later ones have higher ids and repeat earlier lines.
+    def line(k):
+        return f"A line that is long enough to count, number {k}, and more"
+
+    deliveries = [[(d * 100 + i, "\n".join([line(i % 7), line(100 + i % (d + 2)), f"short {i}", line(1000 * d + i)])) for i in range(20)] for d in range(5)]
+    root = run_path(spark, "line_index")
+    for rows in deliveries:
+        index_lines(spark.createDataFrame(rows, DOCS), LineRuns(spark, 5, runs_per_level=2, root=root))
+    docs = spark.createDataFrame([r for rows in deliveries for r in rows], DOCS)
+    got = sorted(map(tuple, without_indexed_lines(docs, LineRuns(spark, 5, root=root)).collect()))
+    assert got == sorted(map(tuple, without_repeated_lines(docs).collect())) and sum(r[3] for r in got) > 100
