@@ -16,12 +16,17 @@ BLOCK_CHARS = 1 << 20
 #: Shorter terms have too many harmless neighbours one edit away.
 MIN_FUZZY_LETTERS = 5
 DEAD, STEM = 0, 1
-NONE, EXACT, FUZZY = 0, 1, 2
+NONE, EXACT, FUZZY, FUZZY_STEM = 0, 1, 2, 3
+# Roots of the tries of words and of stems, and the place of a word that began with a misspelt stem.
+WORDS, STEMS, BEGAN = 0, 1, (-1, 1)
 
 
 @dataclass(frozen=True)
 class Hit:
-    """A lexicon term found in text number ``text``, at characters ``start:end``."""
+    """A lexicon term found in text number ``text``, at characters ``start:end``.
+
+    Of a word that begins with a misspelt stem, as many letters as the longest stem has are covered.
+    """
 
     text: int
     start: int
@@ -34,23 +39,27 @@ def _letters() -> np.ndarray:
 
 
 class TermAutomaton:
-    """Finds ``words`` (whole words, one edit allowed in longer ones) and words that begin with ``stems``."""
+    """Finds ``words`` (whole words) and words that begin with ``stems``, one edit allowed in longer terms.
+
+    A stem keeps its first letter, or too many words would begin like it.
+    """
 
     def __init__(self, words: list[str], stems: list[str]):
         letters = sorted({c for t in (*words, *stems) for c in t})
         # 0 ends a word, 1 is any letter outside the lexicon.
         self.classes = _letters().astype(np.int16)
         self.classes[[ord(c) for c in letters if ord(c) < 1 << 16]] = np.arange(len(letters), dtype=np.int16)[[ord(c) < 1 << 16 for c in letters]] + 2
+        self.stem_letters = max(map(len, stems), default=0)
         self._build(words, stems, letters)
 
     def _build(self, words: list[str], stems: list[str], letters: list[str]) -> None:
-        children: list[dict[str, int]] = [{}]
-        kind: list[set[str]] = [set()]
-        fuzzy = [False]
+        children: list[dict[str, int]] = [{}, {}]
+        kind: list[set[str]] = [set(), set()]
+        fuzzy = [False, False]
         for term, what in [*((w, "word") for w in words), *((s, "stem") for s in stems)]:
-            node = 0
-            loose = what == "word" and len(term) >= MIN_FUZZY_LETTERS
-            fuzzy[0] |= loose
+            node = WORDS if what == "word" else STEMS
+            loose = len(term) >= MIN_FUZZY_LETTERS
+            fuzzy[WORDS] |= loose and what == "word"
             for c in term:
                 if c not in children[node]:
                     children[node][c] = len(children)
@@ -59,16 +68,17 @@ class TermAutomaton:
                     fuzzy.append(False)
                 node = children[node][c]
                 fuzzy[node] |= loose
-            kind[node].add("loose" if loose else what)
+            kind[node] |= {what, f"loose {what}"} if loose else {what}
 
         def closed(places: set[tuple[int, int]]) -> frozenset:
             """With the places reached by leaving out a letter of a term."""
-            skipped = {(child, 1) for node, edits in places if edits == 0 for child in children[node].values() if fuzzy[child]}
-            return frozenset(places | skipped)
+            skipped = {(child, 1) for node, edits in places - {BEGAN} if edits == 0 and fuzzy[node] for child in children[node].values() if fuzzy[child]}
+            began = {BEGAN for node, edits in (places | skipped) - {BEGAN} if edits == 1 and "loose stem" in kind[node]}
+            return frozenset(places | skipped | began)
 
         def after(places: frozenset, c: str | None) -> frozenset:
-            out = set()
-            for node, edits in places:
+            out = set(places & {BEGAN})
+            for node, edits in places - {BEGAN}:
                 if c in children[node] and (edits == 0 or fuzzy[children[node][c]]):
                     out.add((children[node][c], edits))
                 if edits == 0 and fuzzy[node]:
@@ -77,17 +87,20 @@ class TermAutomaton:
             return closed(out)
 
         def accepted(places: frozenset) -> int:
-            if any(edits == 0 and kind[node] & {"word", "loose"} for node, edits in places):
+            known = places - {BEGAN}
+            if any(edits == 0 and "word" in kind[node] for node, edits in known):
                 return EXACT
-            return FUZZY if any(edits == 1 and "loose" in kind[node] for node, edits in places) else NONE
+            if any(edits == 1 and "loose word" in kind[node] for node, edits in known):
+                return FUZZY
+            return FUZZY_STEM if BEGAN in places else NONE
 
-        start = closed({(0, 0)})
+        start = closed({(WORDS, 0), (STEMS, 0)})
         numbers, order, table = {start: 2}, [start], [[DEAD] * (len(letters) + 2), [STEM] * (len(letters) + 2)]
         for places in order:
             row = [DEAD]
             for c in (None, *letters):
                 to = after(places, c)
-                if any(edits == 0 and "stem" in kind[node] for node, edits in to):
+                if any(edits == 0 and "stem" in kind[node] for node, edits in to - {BEGAN}):
                     row.append(STEM)
                 elif not to:
                     row.append(DEAD)
@@ -124,7 +137,8 @@ class TermAutomaton:
             state = self.table[state, c]
             live = ~over & (state != DEAD)
             at, begun, state = at[live] + 1, begun[live], state[live]
-        starts, ends, kinds = (np.concatenate(x) for x in zip(*ended, strict=True)) if ended else ([], [], [])
+        starts, ends, kinds = (np.concatenate(x) for x in zip(*ended, strict=True)) if ended else (np.zeros(0, np.int64),) * 3
+        ends = np.where(kinds == FUZZY_STEM, np.minimum(ends, starts + self.stem_letters), ends)
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
         order = np.argsort(starts, kind="stable")
         for k in order.tolist():

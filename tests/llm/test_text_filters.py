@@ -154,6 +154,25 @@ def test_toxicity_learns_terms(spark):
     assert {1, 2, 3, 900} <= kept and not {0, 4, 901} & kept
 
 
+def test_misspelt_stems():
+    automaton = TermAutomaton(["idiot"], ["zorkil"])  # a made-up stem
+    found = lambda text: [(text[h.start : h.end], h.exact) for h in automaton.find([text])]
+    assert found("zorkilung zorkil idiot") == [("zorkil", True), ("zorkil", True), ("idiot", True)]
+    assert found("zorkkilung zokilung zorkxlung zrokilung orkilung zorki") == [("zorkki", False), ("zokilu", False), ("zorkxl", False), ("zorki", False)]
+
+
+def test_toxicity_counts_use_for_length(spark):
+    # "zorkil" stands for an unknown insult: harmless texts use it once, toxic ones all the time.
+    use = lambda i: ["zorkil" + RNG.choice("abcde") for _ in range(12 if i % 4 == 0 else 1)]
+    rows = [(i, " ".join([*_words(150), *use(i), *_words(150)])) for i in range(400)]
+    misspelt = [(900, " ".join([*_words(150), *["zorkkila"] * 12, *_words(150)]))]
+    docs = spark.createDataFrame([*rows, *misspelt], DOCS)
+    model = train_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int"))
+    score = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert model.stems == ["zorkil"] and all((score[i] >= 0.5) == (i % 4 == 0) for i in range(400))
+    assert score[900] >= 0.5
+
+
 def test_quality_separates_junk(spark):
     good = lambda: ". ".join(" ".join(_words(12)).capitalize() for _ in range(8)) + "."
     junk = [lambda: " ".join(w + RNG.choice(["%%%", "$$$", "&&&"]) for w in _words(90)), lambda: " ".join(w.upper() + "!!" for w in _words(90)), lambda: "Buy " * 90]
