@@ -2,7 +2,9 @@
 
 Every task keeps mean, eigenvalues and eigenvectors of the vectors it has seen.  A new vector changes
 their scatter matrix by one centred product, so the eigenvalues are the roots of a secular equation
-between the old ones; directions that the vector doesn't touch are set aside first.  The spectra of the
+between the old ones; directions that the vector doesn't touch are set aside first.  Blocks of vectors
+are first turned into as many centred rows as there are dimensions, with the same scatter matrix, so that
+this work grows with the number of blocks rather than of vectors.  The spectra of the
 tasks are joined in a tree, adding each eigenvector of one to the other in the same way.  A last pass
 over all vectors takes their covariance within the basis found (Rayleigh-Ritz), which removes what
 rounding has left.
@@ -113,6 +115,18 @@ class Spectrum:
         self.n += n
         self.mean = self.mean + away * (n / self.n)
 
+    def add_block(self, x: np.ndarray) -> None:
+        """Add the rows of ``x``."""
+        if len(x) <= x.shape[1] + 1:
+            for row in x:
+                self.add(row)
+            return
+        mean = x.mean(axis=0)
+        # The triangular factor of the centred rows has the same product with itself.
+        for row in np.linalg.qr(x - mean, mode="r"):
+            self.values, self.vectors = add_product(self.values, self.vectors, row, 1.0)
+        self.add(mean, len(x))
+
     def join(self, other: Spectrum) -> None:
         for value, vector in zip(other.values, other.vectors.T, strict=True):
             if value > 0:
@@ -141,8 +155,9 @@ def task_spectra(points: DataFrame, size: int) -> DataFrame:
         found, part = Spectrum(size), 0
         for batch in batches:
             part = batch.column(1)[0].as_py() if len(batch) else part
-            for x in _matrix(batch, size):
-                found.add(x)
+            x = _matrix(batch, size)
+            for at in range(0, len(x), BLOCK_ROWS):
+                found.add_block(x[at : at + BLOCK_ROWS])
         if found.n:
             yield pa.RecordBatch.from_pandas(found.frame(part), preserve_index=False)
 

@@ -15,8 +15,10 @@ def test_spectrum_follows_every_vector():
     x[:, 5] = x[:, 4]  # a direction without variance
     x[100:140] = x[100]
     parts = [Spectrum(12) for _ in range(3)]
-    for k, row in enumerate(x):
-        parts[k % 3].add(row)
+    for k, row in enumerate(x[:200]):
+        parts[k % 2].add(row)
+    parts[2].add_block(x[200:205])
+    parts[2].add_block(x[205:])
     parts[0].join(parts[1])
     parts[0].join(parts[2])
     scatter = (x - x.mean(axis=0)).T @ (x - x.mean(axis=0))
