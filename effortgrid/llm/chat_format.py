@@ -25,6 +25,8 @@ MARKERS = {
 }
 _ROLE = {role: re.compile(rf"^\s*(?:[#>*\-]+\s*)?\**(?:{names})\**\s*(?:[:>]\**|$)\s*", re.I) for role, names in MARKERS.items()}
 _TOKEN = re.compile(r"^\s*<\|(?:im_start\|>)?(system|user|assistant)(?:\|>)?\s*", re.I)
+# Markers of question-and-answer sheets; the others name speakers.
+_SHEET = re.compile(r"^\s*(?:[#>*\-]+\s*)?\**(?:q|question|prompt|a|answer|response)\b", re.I)
 _NAME = re.compile(r"^\s*\**([^\W\d_][\w.'-]{1,20}(?: [^\W\d_][\w.'-]{1,20})?)\**\s*:\s+")
 
 # First role of a transcript, and the next turn's role after each role (rows and columns in the order of ROLES).
@@ -32,8 +34,9 @@ START = np.log([0.25, 0.65, 0.10])
 NEXT_TURN = np.log([[0.02, 0.93, 0.05], [0.01, 0.04, 0.95], [0.01, 0.95, 0.04]])
 # Chance that a turn goes on with another line.
 GOES_ON = {"system": 0.4, "user": 0.4, "assistant": 0.65}
-# Chance that a turn opens with a marker of its role, of another role or with a name, or without any.
-OPENS_WITH = {"own": 0.80, "other": 0.01, "name": 0.09, "none": 0.10}
+# Chance that a turn opens with a marker of its role, of another role or with a name, without any, or with a
+# marker of a style that the transcript doesn't use.
+OPENS_WITH = {"own": 0.80, "other": 0.01, "name": 0.09, "none": 0.099, "quoted": 0.001}
 # Chance that a line inside a turn looks like a marker.
 INNER_MARKER = 0.004
 # Chance of a feature when a turn opens (by role), and inside a turn.
@@ -57,15 +60,29 @@ def _marker(line: str) -> tuple[str, str]:
     return "", line
 
 
+def _in_one_style(lines: list[tuple[str, str, str, int]]) -> list[tuple[str, str, str, int]]:
+    """``lines`` (marker, rest, whole line, empty lines before) with the markers of a second style as "quoted".
+
+    A transcript marks its turns either as speakers or as questions and answers; markers of
+    the other kind are part of what somebody writes.  The first marker sets the style, or the
+    commoner one where the transcript begins without a marker.
+    """
+    sheet = [bool(_SHEET.match(whole)) for marker, _, whole, _ in lines if marker in ("user", "assistant")]
+    if len(set(sheet)) < 2:
+        return lines
+    style = sheet[0] if lines[0][0] else 2 * sum(sheet) > len(sheet)
+    return [("quoted", whole, whole, gap) if marker in ("user", "assistant") and bool(_SHEET.match(whole)) != style else (marker, rest, whole, gap) for marker, rest, whole, gap in lines]
+
+
 @lru_cache(maxsize=4096)
 def _evidence(marker: str, question: bool, long: bool, after_blank: bool) -> np.ndarray:
     """Log probability of a line for each role opening a turn, then for each role continuing one."""
     out = np.zeros(2 * len(ROLES))
     seen = {"question": question, "long": long, "after_blank": after_blank}
     for k, role in enumerate(ROLES):
-        kind = "none" if not marker else "name" if marker.startswith("name") else "own" if marker == role else "other"
+        kind = "none" if not marker else "quoted" if marker == "quoted" else "name" if marker.startswith("name") else "own" if marker == role else "other"
         out[k] = np.log(OPENS_WITH[kind]) + sum(np.log(FEATURES[f][role] if on else 1 - FEATURES[f][role]) for f, on in seen.items())
-        out[k + 3] = np.log(INNER_MARKER if marker else 1 - INNER_MARKER) + sum(np.log(FEATURES[f]["inside"] if on else 1 - FEATURES[f]["inside"]) for f, on in seen.items())
+        out[k + 3] = np.log(INNER_MARKER if marker not in ("", "quoted") else 1 - INNER_MARKER) + sum(np.log(FEATURES[f]["inside"] if on else 1 - FEATURES[f]["inside"]) for f, on in seen.items())
     return out
 
 
@@ -100,7 +117,7 @@ def _viterbi(evidence: list[np.ndarray]) -> list[int]:
 def recover_turns(transcript: str) -> list[tuple[str, str]]:
     """(role, text) of the turns of ``transcript``, speaker markers removed and empty lines inside a turn kept."""
     lines, blank = [], 0  # blank: empty lines before a line
-    for line in transcript.splitlines():
+    for line in re.split(r"\r\n?|\n", transcript):
         if line.strip():
             lines.append((*_marker(line), line, blank))
             blank = 0
@@ -108,6 +125,7 @@ def recover_turns(transcript: str) -> list[tuple[str, str]]:
             blank += 1
     if not lines:
         return []
+    lines = _in_one_style(lines)
 
     def decode(names: dict[str, str]) -> list[int]:
         return _viterbi([_evidence(names.get(m, m), rest.rstrip().endswith("?"), len(rest) > LONG_LINE, gap > 0) for m, rest, _, gap in lines])

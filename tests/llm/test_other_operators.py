@@ -101,6 +101,10 @@ def test_roles_of_made_up_chats():
     # A made-up answer of two paragraphs and code.
     answer = "Use a loop.\n\nfor x in y:\n    a(x)\n\n\n    b(x)"
     assert recover_turns(f"User: how?\n\nAssistant: {answer}\n\nUser: thanks") == [("user", "how?"), ("assistant", answer), ("user", "thanks")]
+    # A made-up answer that quotes an exercise sheet, with a form feed inside a line.
+    sheet = "Here is one.\n\nQuestion: how many\x0clegs?\n\nAnswer: four.\n\nQuestion: and arms?\n\nAnswer: none."
+    assert recover_turns(f"User: a quiz?\n\nAssistant: {sheet}\n\nUser: thanks") == [("user", "a quiz?"), ("assistant", sheet), ("user", "thanks")]
+    assert [r for r, _ in recover_turns("Q: one?\n\nA: yes\n\nQ: two?\n\nA: no")] == ["user", "assistant"] * 2
     assert recover_turns(" \n") == [] and render([("user", "x")]) == "<|im_start|>user\nx<|im_end|>\n"
 
 
