@@ -20,6 +20,9 @@ from ..functions.numeric import DATE3, on_grid_index, places_of, round_date, rou
 RAW_KEY = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window"]
 EFFORT_COLUMNS = ["cell_ll_lat", "cell_ll_lon", "dec_date", "area_modelling_window", "geartype", "fishing_hours"]
 
+# Rows that one task counts in memory.
+ROWS_PER_TASK = 2_000_000
+
 
 def is_positive(c) -> F.Column:
     c = F.col(c) if isinstance(c, str) else c
@@ -205,9 +208,21 @@ def off_grid_loss(sparse: DataFrame, step: float = 0.01) -> DataFrame:
     )
 
 
+def count_copies(effort: DataFrame) -> DataFrame:
+    """Every distinct full row with its number of copies, ``n_copies`` (NULL = NULL, NaN = NaN).
+
+    Nearly all rows differ, so counting them ahead of the shuffle would merge
+    little and hold a whole file split in memory.  They are dealt out by value
+    first, to enough tasks that each holds a bounded number of them; further
+    copies of a row only add to its count.
+    """
+    n_tasks = max(effort.count() // ROWS_PER_TASK + 1, effort.sparkSession.sparkContext.defaultParallelism)
+    return effort.repartition(n_tasks, *EFFORT_COLUMNS).groupBy(*EFFORT_COLUMNS).agg(F.count("*").alias("n_copies"))
+
+
 def duplicate_rows(effort: DataFrame) -> DataFrame:
-    """Full rows that occur more than once, with their number of copies (NULL = NULL, NaN = NaN)."""
-    return effort.groupBy(*EFFORT_COLUMNS).agg(F.count("*").alias("n_copies")).where(F.col("n_copies") >= 2)
+    """Full rows that occur more than once, with their number of copies."""
+    return count_copies(effort).where(F.col("n_copies") >= 2)
 
 
 def unlisted_gears(effort: DataFrame) -> DataFrame:

@@ -3,10 +3,27 @@
 from __future__ import annotations
 
 from compare import assert_same
+from pyspark.sql import functions as F
 
 from effortgrid.plans import quality_jobs as J
 from effortgrid.plans import quality_sql as S
 
+NAN = float("nan")
+
+
+def repeated_effort(spark, n):
+    """``n`` rows given twice, and one without values, one with NaN hours and one with zeros of both signs three times each."""
+    rows = [(50.0, 1.0, 2025.0 + i, "area_a", "trawlers", 1.0) for i in range(n)] * 2
+    rows += [(None,) * 6, (50.0, 1.0, 2025.0, "area_a", "trawlers", NAN)] * 3
+    rows += [(50.0, 0.0, 2025.0, "area_a", "trawlers", h) for h in (0.0, -0.0, 0.0)]
+    schema = "cell_ll_lat double, cell_ll_lon double, dec_date double, area_modelling_window string, geartype string, fishing_hours double"
+    return spark.createDataFrame(rows, schema)
+
+
+def before_first_shuffle(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.rpartition("Exchange")[2]
+
 
 def test_positive_cell_effort(spark, small_dir):
     assert_same(J.positive_cell_effort(spark, small_dir), small_dir, S.POSITIVE_CELL_EFFORT_SQL, ["sum_fishing_hours"])
@@ -16,6 +33,15 @@ def test_duplicates(spark, small_dir):
     assert_same(J.duplicate_effort_rows(spark, small_dir), small_dir, S.DUPLICATE_ROWS_SQL)
 
 
+def test_duplicates_are_counted_by_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(J.Q, "ROWS_PER_TASK", 100)
+    found = J.Q.duplicate_rows(repeated_effort(spark, 1000))
+    assert "Aggregate" not in before_first_shuffle(found, capsys)
+    by_task = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    assert max(r.n for r in by_task) <= 100
+    assert sorted(r.n_copies for r in found.collect()) == [2] * 1000 + [3] * 3
+
+
 def test_unlisted(spark, small_dir):
     assert_same(J.unlisted_gear_types(spark, small_dir), small_dir, S.UNLISTED_GEARS_SQL, ["hours"])
 
