@@ -158,11 +158,10 @@ def panel_summary(panel: DataFrame) -> DataFrame:
 def quality_profile(effort: DataFrame) -> DataFrame:
     """Per raw window label: missing keys, off-grid cells, bad hours, unlisted gears and repeated rows.
 
-    One shuffle: rows are first counted per distinct full row (map-side
-    combined, so a hot cell costs nothing extra); every per-row count is then a
-    weighted count over those distinct rows.
+    Rows are first counted per distinct full row; every per-row count is then
+    a weighted count over those distinct rows.
     """
-    d = effort.groupBy(*EFFORT_COLUMNS).agg(F.count("*").alias("copies"))
+    d = count_copies(effort)
     lat, lon, h, g = F.col("cell_ll_lat"), F.col("cell_ll_lon"), F.col("fishing_hours"), F.col("geartype")
     both = lat.isNotNull() & lon.isNotNull()
     off = both & (
@@ -170,10 +169,10 @@ def quality_profile(effort: DataFrame) -> DataFrame:
     )
 
     def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
+        return F.coalesce(F.sum(F.when(cond, F.col("n_copies"))), F.lit(0)).cast("long")
 
     return d.groupBy("area_modelling_window").agg(
-        F.sum("copies").cast("long").alias("n_rows"),
+        F.sum("n_copies").cast("long").alias("n_rows"),
         weighted(lat.isNull() | lon.isNull()).alias("n_null_coord"),
         weighted(F.coalesce(off, F.lit(False))).alias("n_off_grid"),
         weighted(F.col("dec_date").isNull()).alias("n_null_date"),
@@ -182,7 +181,7 @@ def quality_profile(effort: DataFrame) -> DataFrame:
         weighted(h.isNull()).alias("n_null_hours"),
         weighted(F.isnan(h)).alias("n_nan_hours"),
         weighted(h < 0).alias("n_negative_hours"),
-        (F.sum("copies") - F.count("*")).cast("long").alias("n_repeats"),
+        (F.sum("n_copies") - F.count("*")).cast("long").alias("n_repeats"),
     )
 
 

@@ -50,6 +50,14 @@ def test_profile(spark, small_dir):
     assert_same(J.effort_quality_profile(spark, small_dir), small_dir, S.QUALITY_PROFILE_SQL)
 
 
+def test_profile_counts_rows_by_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(J.Q, "ROWS_PER_TASK", 100)
+    profile = J.Q.quality_profile(repeated_effort(spark, 1000))
+    assert "Aggregate" not in before_first_shuffle(profile, capsys)
+    found = {r.area_modelling_window: (r.n_rows, r.n_null_hours, r.n_nan_hours, r.n_repeats) for r in profile.collect()}
+    assert found == {"area_a": (2006, 0, 3, 1004), None: (3, 3, 0, 2)}
+
+
 def test_off_grid_loss(spark, small_dir):
     assert_same(J.off_grid_effort_loss(spark, small_dir), small_dir, S.OFF_GRID_LOSS_SQL, ["lost_hours", "kept_hours"])
 
